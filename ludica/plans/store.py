@@ -125,7 +125,8 @@ class StoreTables:
             self.pairs(), f"{self.work_dir}/vocab_layout"))
 
     def factors(self) -> DataFrame:
-        return self._once("factors", lambda: collaborative.train_user_factors(self.pairs(), self.vocab()))
+        return self._once("factors", lambda: collaborative.train_user_factors(
+            self.pairs(), self.vocab(), collaborative.item_owners(self.user_items())))
 
     def recommendations(self) -> DataFrame:
         return self._once("recommendations", lambda: collaborative.recommend_for_users(

@@ -291,7 +291,7 @@ def recommend_for_users(spark, folder):
 
 def top_k_accuracy(spark, folder):
     t = _tables(spark, folder, "top_k_accuracy")
-    return collaborative.top_k_accuracy(t.pairs(), t.work_dir)
+    return collaborative.top_k_accuracy(t.pairs(), t.work_dir, collaborative.item_owners(t.user_items()))
 
 
 def dot_product_top_k(spark, folder):
