@@ -356,3 +356,12 @@ def build_result_tables(spark, folder):
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def export_games_csv(spark, folder):
+    """Write the games table as CSV and return it read back from the files."""
+    from ludica.sources.csv import read_games_csv, write_games_csv
+    t = _tables(spark, folder, "export_games_csv")
+    path = f"{t.work_dir}/games_csv"
+    write_games_csv(t.games(), path)
+    return read_games_csv(spark, path)
