@@ -15,3 +15,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Use on inputs that are cheap to count (small reference tables read from storage).
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step at least one input partition per core.
+
+    Large inputs already arrive in many splits and are left alone; a small input read as a single split
+    (one row group) is spread round-robin so the parser runs on every core instead of one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -18,6 +18,7 @@ from ludica.functions.dates import parse_release_date
 from ludica.functions.labels import unescape_list
 from ludica.functions.pages import page_fields
 from ludica.functions.prices import clean_price
+from ludica.operators.joins import spread_for_python
 from ludica.plans.reviews import digits_to_long
 
 FEED_FIELDS = ["id", "title", "url", "genres", "tags", "price", "release_date", "developer", "publisher",
@@ -47,7 +48,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_page_attributes(pages: DataFrame) -> DataFrame:
     """Title, release date, developer, tags, genres and price of every stored page, keyed by url."""
-    return pages.select("url", "html").mapInPandas(_extract_batches, PAGE_ATTRIBUTES)
+    return spread_for_python(pages.select("url", "html")).mapInPandas(_extract_batches, PAGE_ATTRIBUTES)
 
 
 def drop_sparse_rows(feed: DataFrame, fields: list[str] = FEED_FIELDS, min_non_null: int = 5) -> DataFrame:

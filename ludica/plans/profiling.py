@@ -38,16 +38,16 @@ def label_shares(games: DataFrame) -> DataFrame:
 
 
 def prune_rare_labels(games: DataFrame, min_share: float = MIN_LABEL_SHARE) -> DataFrame:
-    """Per game, its labels with a share strictly above ``min_share``, sorted.
+    """Per game, its labels with a share strictly above ``min_share``, sorted; empty when none remain.
 
-    At most (labels per game) / ``min_share`` labels can clear the bar, so the kept label list is small
-    and is applied to every game as one scalar array, without a join.
+    At most (labels per game) / ``min_share`` labels can clear the bar, so the kept list is small by
+    construction and is broadcast to the per-game label rows.
     """
-    kept = label_shares(games).filter(F.col("share") > min_share) \
-        .select(F.collect_list("label").alias("labels")).scalar()
-    labelled = games.select("id", clean_label_set(F.col("genres"), F.col("tags")).alias("labels"))
-    return labelled.select("id", F.array_sort(F.array_intersect(F.col("labels"), F.coalesce(
-        kept, F.array().cast("array<string>")))).alias("significant_labels"))
+    kept = label_shares(games).filter(F.col("share") > min_share).select("label", F.lit(True).alias("_kept"))
+    labelled = games.select("id", F.explode_outer(clean_label_set(F.col("genres"), F.col("tags"))).alias("label"))
+    joined = labelled.join(F.broadcast(kept), "label", "left")
+    return joined.groupBy("id").agg(F.array_sort(F.collect_list(F.when(F.col("_kept"), F.col("label"))))
+                                    .alias("significant_labels"))
 
 
 def top_labels_by_priced_items(games: DataFrame, k: int = 20) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Stands for null while reading, so the parser reports unquoted empty fields as this marker (turned into
+# null) and quoted empty fields as empty strings.
+_NEVER_A_FIELD = "\u0001"
+
 GAME_CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in
                                 ["id", "title", "url", "genres", "tags", "price", "release_date", "developer"]])
 
@@ -30,7 +34,9 @@ def write_games_csv(games: DataFrame, path: str) -> None:
 
 def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a games CSV folder back with the games schema."""
-    raw = spark.read.schema(GAME_CSV_SCHEMA).options(**_OPTIONS).option("multiLine", "true").csv(path)
+    # Only an unquoted empty field is null; a quoted empty field ("") is an empty string.
+    raw = spark.read.schema(GAME_CSV_SCHEMA).options(**_OPTIONS).option("multiLine", "true") \
+        .option("nullValue", _NEVER_A_FIELD).option("emptyValue", "").csv(path)
     return raw.select(
         F.col("id").cast("bigint").alias("id"), "title", "url",
         F.from_json("genres", "array<string>").alias("genres"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludica.operators.joins import spread_for_python
+
 REVIEW_FIELDS = ("funny", "posted", "last_edited", "item_id", "helpful", "recommend", "review")
 
 REVIEW_STRUCT = T.StructType([
@@ -110,4 +112,4 @@ def parse_review_feed(feed: DataFrame, line_col: str = "line", line_no_col: str
     each Python worker sees Arrow batches rather than single rows.
     """
     lines = feed.select(F.col(line_no_col).cast("bigint").alias("line_no"), F.col(line_col).alias("line"))
-    return lines.mapInPandas(_parse_batches, PARSED_REVIEW_LINE)
+    return spread_for_python(lines).mapInPandas(_parse_batches, PARSED_REVIEW_LINE)
