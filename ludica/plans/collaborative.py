@@ -65,7 +65,7 @@ def item_owners(user_items: DataFrame) -> DataFrame:
 
 
 def fit_factors(pairs: DataFrame, vocab: DataFrame, owners: DataFrame | None = None, rank: int = RANK,
-                seed: int = SEED, max_iter: int = 15, reg: float = 0.1, alpha: float = 40.0,
+                seed: int = SEED, max_iter: int = 10, reg: float = 0.1, alpha: float = 40.0,
                 popularity_weight: float = 100.0, als_scale: float = 1e-7):
     """Fit user and item vectors on (user, item text) pairs; returns (user_factors, item_factors) by idx.
 

@@ -1,8 +1,9 @@
 """Content-based similarity: item documents, TF-IDF weights, cosine pairs and top-5 neighbours.
 
-Weights live in a long (item_id, term, weight) table. Pair scores come from a self-join on term followed by
-a sum per pair, which only touches pairs that share a term. For catalog scale, ``approx_similar_items``
-finds candidates through uncommon terms only and rescores each candidate exactly over all shared terms.
+Weights live in a long (item_id, term, weight) table. The full list of scored pairs comes from a self-join
+on term followed by a sum per pair. The top-5 neighbours are computed exactly by blocked matrix products
+instead, so common terms never expand into a row per pair; ``approx_similar_items`` additionally limits
+candidates to pairs sharing an uncommon term and rescores each candidate exactly.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludica.operators.retrieval import sparse_cosine_top_k
 from ludica.operators.topk import top_k_per_group
 
 WORD_RUN = "[\\p{L}\\p{N}_]{2,}"
@@ -67,8 +69,12 @@ def top_neighbours(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 
 def build_item_similarity(weights: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` most similar other documents of every document."""
-    return top_neighbours(item_cosine_pairs(weights), k)
+    """The ``k`` most similar other documents of every document (exact).
+
+    Scored by blocked matrix products over the documents' sparse weights rather than a term self-join,
+    so a term shared by most documents does not turn into a row for every pair of them.
+    """
+    return sparse_cosine_top_k(weights, k)
 
 
 def approx_similar_items(weights: DataFrame, max_df: float = 0.1, k: int = NEIGHBOURS,
