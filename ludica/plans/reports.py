@@ -88,18 +88,20 @@ def review_counts(reviews: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reviews"))
 
 
-def item_titles(games: DataFrame, user_items: DataFrame, ids: DataFrame) -> DataFrame:
-    """Display title per id in ``ids``: the catalog title, else the smallest library name; trimmed.
+def attach_titles(ranked: DataFrame, games: DataFrame, user_items: DataFrame) -> DataFrame:
+    """``ranked`` (keyed by item_id, a few rows) with a display title: the catalog title, else the
+    smallest library name of the item; leading and trailing white space removed.
 
-    The library is semi-joined to the (small) id list before its names are aggregated.
+    Titles are joined after ranking, so only the ranked items are looked up; the library is semi-joined
+    to the ranked ids (at most k per year, broadcast) before its names are aggregated.
     """
-    wanted = ids.select("id").distinct()
-    catalog = games.join(wanted, "id", "left_semi").select("id", F.col("title").alias("catalog_title"))
-    names = user_items.join(wanted, "id", "left_semi").groupBy("id") \
-        .agg(F.min("item_name").alias("library_title"))
-    joined = wanted.join(catalog, "id", "left").join(names, "id", "left")
+    ids = F.broadcast(ranked.select(F.col("item_id").alias("id")).distinct())
+    names = user_items.join(ids, "id", "left_semi").groupBy("id").agg(F.min("item_name").alias("library_title"))
+    catalog = games.select(F.col("id"), F.col("title").alias("catalog_title"))
+    joined = ranked.join(catalog, ranked.item_id == catalog.id, "left").drop("id") \
+        .join(names, ranked.item_id == names.id, "left").drop("id")
     title = strip_white_space(F.coalesce(F.col("catalog_title"), F.col("library_title")))
-    return joined.select("id", title.alias("title"))
+    return joined.withColumn("title", title).drop("catalog_title", "library_title")
 
 
 def top_items_by_year(reviews: DataFrame, games: DataFrame, user_items: DataFrame, recommend: bool,
@@ -107,8 +109,7 @@ def top_items_by_year(reviews: DataFrame, games: DataFrame, user_items: DataFram
     """Per posted year, the ``k`` items with most reviews with this recommend flag, with titles."""
     counts = review_counts(reviews).filter(F.col("recommend") == F.lit(recommend))
     ranked = top_k_per_group(counts, ["year"], [F.desc("reviews"), F.asc("item_id")], k, "position")
-    titles = item_titles(games, user_items, ranked.select(F.col("item_id").alias("id")))
-    return ranked.join(titles, ranked.item_id == titles.id, "left") \
+    return attach_titles(ranked.select("year", "position", "item_id"), games, user_items) \
         .select("year", "position", "item_id", "title")
 
 
