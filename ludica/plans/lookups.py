@@ -38,7 +38,7 @@ def lookup_top_user(requests: DataFrame, top_user_years: DataFrame) -> DataFrame
     """UserForGenre: the genre's top player and their playtime per release year, sorted by year."""
     asks = _requests(requests, "UserForGenre").withColumn("_key", match_key(F.col("arg")))
     per_genre = top_user_years.groupBy("genre").agg(
-        F.first("user_id").alias("user_id"),
+        F.min("user_id").alias("user_id"),
         F.sort_array(F.collect_list(F.struct("release_year", "playtime_forever"))).alias("hours"))
     genres = _genre_index(top_user_years).join(per_genre, "genre")
     joined = asks.join(genres, "_key", "left")

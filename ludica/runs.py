@@ -21,7 +21,9 @@ def _tables(spark: SparkSession, folder: str, job: str) -> StoreTables:
 
 
 def _written(t: StoreTables, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    return materialize(df, f"{t.work_dir}/out_{name}", partition_by)
+    """Write a serving table and return it read back, with the columns in their original order and types."""
+    written = materialize(df, f"{t.work_dir}/out_{name}", partition_by)
+    return written.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
 
 
 # Cleaning ---------------------------------------------------------------------------------------------------
