@@ -40,3 +40,8 @@ def merge_labels(genres: Column, tags: Column) -> Column:
 def clean_label_set(genres: Column, tags: Column) -> Column:
     """Labels for profiling: the merged set without blank elements; empty when the game has none."""
     return F.coalesce(drop_blank_elements(merge_labels(genres, tags)), F.array().cast("array<string>"))
+
+
+def parse_list_column(text: Column) -> Column:
+    """List text such as "['Action', 'Indie']" or '["Action"]' as an array; unparsable text gives null."""
+    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})

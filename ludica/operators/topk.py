@@ -25,3 +25,8 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window).cast("int")).filter(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows under ``order`` (a deterministic head of a table)."""
+    return df.orderBy(*order).limit(n)

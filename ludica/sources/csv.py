@@ -1,4 +1,4 @@
-"""CSV export and import of the games table for outside tools.
+"""CSV export and import of tables (the games table in particular) for outside tools.
 
 Lists are written as JSON arrays of strings and dates as yyyy-MM-dd; fields holding commas, quotes or line
 breaks are quoted with doubled quotes; null is an empty unquoted field. White space is never trimmed, so the
@@ -18,28 +18,53 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
 # null) and quoted empty fields as empty strings.
 _NEVER_A_FIELD = "\u0001"
 
-GAME_CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in
-                                ["id", "title", "url", "genres", "tags", "price", "release_date", "developer"]])
+
+
+def _to_text(field: T.StructField):
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c).alias(field.name)
+    if isinstance(field.dataType, T.DateType):
+        return F.date_format(c, "yyyy-MM-dd").alias(field.name)
+    return c.cast("string").alias(field.name)
+
+
+def _from_text(field: T.StructField):
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.from_json(c, field.dataType).alias(field.name)
+    if isinstance(field.dataType, T.DateType):
+        return F.to_date(c, "yyyy-MM-dd").alias(field.name)
+    return c.cast(field.dataType).alias(field.name)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write any table as a CSV folder with a header; nested values as JSON, dates as yyyy-MM-dd."""
+    df.select(*[_to_text(f) for f in df.schema.fields]).write.mode("overwrite").options(**_OPTIONS).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder written by ``write_csv_table`` back with its declared ``schema``."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    # Only an unquoted empty field is null; a quoted empty field ("") is an empty string.
+    raw = spark.read.schema(as_text).options(**_OPTIONS).option("multiLine", "true") \
+        .option("nullValue", _NEVER_A_FIELD).option("emptyValue", "").csv(path)
+    return raw.select(*[_from_text(f) for f in schema.fields])
+
+
+GAMES_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
+    T.StructField("url", T.StringType()), T.StructField("genres", T.ArrayType(T.StringType())),
+    T.StructField("tags", T.ArrayType(T.StringType())), T.StructField("price", T.DoubleType()),
+    T.StructField("release_date", T.DateType()), T.StructField("developer", T.StringType()),
+])
 
 
 def write_games_csv(games: DataFrame, path: str) -> None:
     """Write the games table as a CSV folder with a header row."""
-    out = games.select(
-        F.col("id").cast("string").alias("id"), "title", "url",
-        F.to_json("genres").alias("genres"), F.to_json("tags").alias("tags"),
-        F.col("price").cast("string").alias("price"),
-        F.date_format("release_date", "yyyy-MM-dd").alias("release_date"), "developer")
-    out.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    write_csv_table(games.select(*GAMES_SCHEMA.fieldNames()), path)
 
 
 def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a games CSV folder back with the games schema."""
-    # Only an unquoted empty field is null; a quoted empty field ("") is an empty string.
-    raw = spark.read.schema(GAME_CSV_SCHEMA).options(**_OPTIONS).option("multiLine", "true") \
-        .option("nullValue", _NEVER_A_FIELD).option("emptyValue", "").csv(path)
-    return raw.select(
-        F.col("id").cast("bigint").alias("id"), "title", "url",
-        F.from_json("genres", "array<string>").alias("genres"),
-        F.from_json("tags", "array<string>").alias("tags"),
-        F.col("price").cast("double").alias("price"),
-        F.to_date("release_date", "yyyy-MM-dd").alias("release_date"), "developer")
+    return read_csv_table(spark, path, GAMES_SCHEMA)

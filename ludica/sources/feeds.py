@@ -141,3 +141,15 @@ class Feeds:
 
     def embeddings(self) -> DataFrame:
         return self.read("embeddings")
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, min_partitions: int | None = None):
+    """Read JSON Lines (plain or gzip) with a declared schema.
+
+    Gzip files cannot be split, so a large compressed file arrives as one partition; ``min_partitions``
+    spreads the rows afterwards so later stages use the whole cluster.
+    """
+    df = spark.read.schema(schema).json(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df

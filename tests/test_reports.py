@@ -97,3 +97,26 @@ def test_lookup_peak_year_matches_trimmed_lower_case(spark, games, user_items):
                                      "request_id bigint, endpoint string, arg string")
     got = rows(lookup_peak_year(requests, peak), "request_id", "found", "genre", "release_year")
     assert got == [(1, True, "RPG", 2012), (2, True, "RPG", 2012), (3, False, None, None)]
+
+
+def test_user_genre_affinity_shares_sum_to_one(spark, games, user_items):
+    got = reports.user_genre_affinity(user_items, games).collect()
+    totals = {}
+    for r in got:
+        totals[r.user_id] = totals.get(r.user_id, 0) + r.share
+    assert all(abs(v - 1) < 1e-12 for v in totals.values())
+    assert {(r.user_id, r.genre): r.playtime_forever for r in got}[("u1", "Action")] == 140
+
+
+def test_review_helpfulness(spark):
+    from ludica.plans import reviews
+    from ludica.sources.literal import parse_review_feed
+    # Made-up feed lines with vote texts.
+    feed = spark.createDataFrame([
+        (0, "{'user_id': 'u1', 'reviews': [{'item_id': '10', 'helpful': '3 of 4 people (75%) found this review helpful', 'review': 'a'}, {'item_id': '10', 'helpful': 'No ratings yet', 'review': 'b'}]}"),
+        (1, "{'user_id': 'u2', 'reviews': [{'item_id': '10', 'helpful': '1 of 4 people (25%) found this review helpful', 'review': 'c'}]}"),
+    ], "line_no bigint, line string")
+    records = reviews.parse_review_lines(parse_review_feed(feed))
+    got = reviews.review_helpfulness(records, reviews.clean_reviews(feed)).first()
+    assert (got.item_id, got.reviews, got.rated_reviews, got.helpful_votes, got.total_votes, got.helpful_share) == (
+        10, 3, 2, 4, 8, 0.5)

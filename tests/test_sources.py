@@ -55,3 +55,17 @@ def test_games_csv_round_trip(spark, work):
     assert sorted(back.collect()) == sorted(games.collect())
     header = spark.read.text(path).filter(F.col("value").startswith("id,")).first()
     assert header.value == "id,title,url,genres,tags,price,release_date,developer"
+
+
+def test_json_lines_and_list_text(spark, work):
+    from ludica.functions.labels import parse_list_column
+    from ludica.sources.feeds import CATALOG_FEED, read_json_lines
+    path = os.path.join(work, "catalog.jsonl")
+    # Made-up catalog lines, one of them cut off.
+    spark.createDataFrame([('{"line_no": 1, "id": "10", "genres": ["Action"]}',), ('{"line_no": 2, "id": "2',)],
+                          "value string").coalesce(1).write.text(path)
+    rows = read_json_lines(spark, path, CATALOG_FEED, min_partitions=2).collect()
+    assert sorted((r.line_no, r.id, r.genres) for r in rows if r.line_no is not None) == [(1, "10", ["Action"])]
+    lists = spark.createDataFrame([("['Action', 'Indie']",), ('["RPG"]',), ("not a list",)], "t string")
+    assert [r.l for r in lists.select(parse_list_column(F.col("t")).alias("l")).collect()] == [
+        ["Action", "Indie"], ["RPG"], None]
