@@ -7,7 +7,7 @@ partial aggregation instead of being shuffled row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions.text import BLANK, strip_white_space
@@ -117,3 +117,13 @@ def sentiment_by_year(labelled: DataFrame) -> DataFrame:
     """Labelled reviews per (posted year, sentiment); absent labels have no row."""
     return labelled.filter(F.col("posted").isNotNull()) \
         .groupBy(F.year("posted").alias("year"), "sentiment").agg(F.count(F.lit(1)).alias("count"))
+
+
+def user_genre_affinity(user_items: DataFrame, games: DataFrame) -> DataFrame:
+    """Each user's playtime per genre and its share of the user's total playtime over all genre facts.
+
+    The per-user window only spans that user's genres, so no group grows with the data.
+    """
+    per_genre = playtime_by_user_genre(user_items, games)
+    total = F.sum("playtime_forever").over(Window.partitionBy("user_id"))
+    return per_genre.withColumn("share", F.when(total > 0, F.col("playtime_forever") / total))

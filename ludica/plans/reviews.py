@@ -82,3 +82,26 @@ def clean_review_rows(feed: DataFrame) -> DataFrame:
 def clean_reviews(feed: DataFrame) -> DataFrame:
     """One typed, deduplicated row per review, keyed by (line_no, review_pos)."""
     return clean_review_rows(feed).select(*REVIEW_COLUMNS)
+
+
+HELPFUL = "^([0-9]+) of ([0-9]+) people"
+
+
+def review_helpfulness(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Helpful votes per reviewed item, from the feed's 'X of Y people (Z%) found this review helpful'.
+
+    Only kept reviews count (``reviews`` is the cleaned, deduplicated table keyed by line_no and
+    review_pos); reviews without votes count in ``reviews`` but not in ``rated_reviews``.
+    Output: item_id, reviews, rated_reviews, helpful_votes, total_votes, helpful_share.
+    """
+    votes = records.select("line_no", F.posexplode("reviews").alias("review_pos", "r")).select(
+        "line_no", F.col("review_pos").cast("int").alias("review_pos"),
+        F.regexp_extract(F.col("r.helpful"), HELPFUL, 1).try_cast("bigint").alias("helpful"),
+        F.regexp_extract(F.col("r.helpful"), HELPFUL, 2).try_cast("bigint").alias("total"))
+    kept = reviews.filter(F.col("item_id").isNotNull()).select("line_no", "review_pos", "item_id")
+    joined = kept.join(votes, ["line_no", "review_pos"], "left")
+    return joined.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("total").alias("rated_reviews"),
+        F.coalesce(F.sum("helpful"), F.lit(0)).alias("helpful_votes"),
+        F.coalesce(F.sum("total"), F.lit(0)).alias("total_votes")).withColumn(
+        "helpful_share", F.when(F.col("total_votes") > 0, F.col("helpful_votes") / F.col("total_votes")))

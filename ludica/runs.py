@@ -367,3 +367,15 @@ def export_games_csv(spark, folder):
     path = f"{t.work_dir}/games_csv"
     write_games_csv(t.games(), path)
     return read_games_csv(spark, path)
+
+
+def review_helpfulness(spark, folder):
+    from ludica.plans.reviews import review_helpfulness as helpfulness
+    t = _tables(spark, folder, "review_helpfulness")
+    return helpfulness(t.review_records(), t.reviews())
+
+
+def user_genre_affinity(spark, folder):
+    from ludica.plans.reports import user_genre_affinity as affinity
+    t = _tables(spark, folder, "user_genre_affinity")
+    return affinity(t.user_items(), t.games())
