@@ -64,7 +64,7 @@ def merge_page_backfill(spark: SparkSession, path: str, pages: DataFrame, stagin
         F.array().cast("array<string>").alias("pending"), "bucket")
     write_table(updated, staging_path)
     updated = spark.read.parquet(staging_path)
-    touched = [r.bucket for r in updated.select("bucket").distinct().collect()]
+    touched = [r.bucket for r in updated.select("bucket").distinct().collect()]  # at most ``buckets`` values
     if not touched:
         return 0
     kept = table.filter(F.col("bucket").isin(touched)).join(updated.select("id"), "id", "left_anti")

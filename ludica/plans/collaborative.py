@@ -9,6 +9,8 @@ items.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +66,15 @@ def item_owners(user_items: DataFrame) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("owners"))
 
 
+RATINGS_PER_BLOCK = 100_000
+
+
+def als_blocks(ratings: DataFrame) -> int:
+    """ALS blocks: about one per 100,000 ratings, at least 2, at most one per core."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, math.ceil(ratings.count() / RATINGS_PER_BLOCK)))
+
+
 def fit_factors(pairs: DataFrame, vocab: DataFrame, owners: DataFrame | None = None, rank: int = RANK,
                 seed: int = SEED, max_iter: int = 10, reg: float = 0.1, alpha: float = 40.0,
                 popularity_weight: float = 100.0, als_scale: float = 1e-7):
@@ -78,8 +89,10 @@ def fit_factors(pairs: DataFrame, vocab: DataFrame, owners: DataFrame | None = N
     texts = _indexed(vocab, "item", "to_recommend", "i")
     ratings = pairs.join(_indexed(vocab, "user", "user_id", "u"), "user_id").join(texts, "to_recommend") \
         .groupBy("u", "i").agg(F.count(F.lit(1)).cast("float").alias("r"))
+    blocks = als_blocks(ratings)
     als = ALS(rank=rank - 2, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
-              userCol="u", itemCol="i", ratingCol="r", nonnegative=False)
+              userCol="u", itemCol="i", ratingCol="r", nonnegative=False, numUserBlocks=blocks,
+              numItemBlocks=blocks)
     model = als.fit(ratings)
     popularity = ratings.groupBy("i").agg(F.count(F.lit(1)).alias("users"))
     owned = pairs.select("to_recommend", "item_id").distinct().join(texts, "to_recommend")

@@ -19,6 +19,7 @@ from ludica.sources.storage import write_table
 def build_result_tables(spark: SparkSession, feeds_folder: str, out_dir: str) -> dict[str, str]:
     """Build and write every serving table; returns table name to path."""
     tables = StoreTables(spark, feeds_folder, work_dir=f"{out_dir}/_work")
+    tables.share_parsed_lines()
     outputs = {
         "reviews": (tables.reviews(), None),
         "rejected_review_lines": (tables.rejected_review_lines(), None),

@@ -36,7 +36,14 @@ class StoreTables:
 
     # Cleaning -------------------------------------------------------------------------------------------
     def parsed_review_lines(self) -> DataFrame:
-        return self._once("parsed_review_lines", lambda: parse_review_feed(self.feeds.review_feed()))
+        """Every feed line parsed; lazy, so jobs that only need reviews parse once inside their plan."""
+        return self._once("parsed_review_lines", lambda: parse_review_feed(self.feeds.review_feed()),
+                          write=False)
+
+    def share_parsed_lines(self) -> None:
+        """Write the parsed lines once, for runs that need both the reviews and the quarantine."""
+        self._built["parsed_review_lines"] = materialize(
+            self.parsed_review_lines(), f"{self.work_dir}/parsed_review_lines")
 
     def review_records(self) -> DataFrame:
         return reviews.parse_review_lines(self.parsed_review_lines())

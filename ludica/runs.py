@@ -38,6 +38,7 @@ def rejected_review_lines(spark, folder):
 
 def clean_reviews(spark, folder):
     t = _tables(spark, folder, "clean_reviews")
+    t.share_parsed_lines()
     _written(t, "quarantine", t.rejected_review_lines())
     return _written(t, "reviews", t.reviews())
 
