@@ -158,7 +158,7 @@ def rank_of_target(queries: DataFrame, candidates: DataFrame, q_id: str, c_id: s
     return queries.select(F.col(q_id).cast("long").alias("query_id")).join(counts, "query_id", "left")
 
 
-def _sparse_top_hits(k: int):
+def _sparse_hits(k: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out_q, out_c, out_s = [], [], []
@@ -169,51 +169,60 @@ def _sparse_top_hits(k: int):
                     for row in side:
                         for term in row["terms"]:
                             vocab.setdefault(term, len(vocab))
-                qm = np.zeros((len(q), len(vocab)))
-                cm = np.zeros((len(c), len(vocab)))
-                for m, side in ((qm, q), (cm, c)):
+                qm, cm = np.zeros((len(q), len(vocab))), np.zeros((len(c), len(vocab)))
+                qk, ck = np.zeros((len(q), len(vocab))), np.zeros((len(c), len(vocab)))
+                for m, keys, side in ((qm, qk, q), (cm, ck, c)):
                     for r, row in enumerate(side):
-                        m[r, [vocab[t] for t in row["terms"]]] = row["weights"]
+                        cols = [vocab[t] for t in row["terms"]]
+                        m[r, cols] = row["weights"]
+                        keys[r, cols] = np.asarray(row["keys"], dtype=np.float64)
                 qid = np.array([r["id"] for r in q], dtype=np.int64)
                 cid = np.array([r["id"] for r in c], dtype=np.int64)
-                shared = (qm > 0).astype(np.float64) @ (cm > 0).astype(np.float64).T
+                candidate = (qk @ ck.T) > 0
                 scores = qm @ cm.T
                 for i in range(len(qid)):
-                    idx = np.flatnonzero((shared[i] > 0) & (cid != qid[i]))
+                    idx = np.flatnonzero(candidate[i] & (cid != qid[i]))
                     if idx.size == 0:
                         continue
-                    s = scores[i, idx]
-                    order = np.lexsort((cid[idx], -np.round(s, 6)))[:k]
-                    chosen = idx[order]
-                    out_q.extend([qid[i]] * len(chosen))
-                    out_c.extend(cid[chosen].tolist())
-                    out_s.extend(scores[i, chosen].tolist())
+                    if k is not None:
+                        order = np.lexsort((cid[idx], -np.round(scores[i, idx], 6)))[:k]
+                        idx = idx[order]
+                    out_q.extend([qid[i]] * len(idx))
+                    out_c.extend(cid[idx].tolist())
+                    out_s.extend(scores[i, idx].tolist())
             yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
                                 "neighbor_id": np.asarray(out_c, dtype=np.int64),
                                 "score": np.asarray(out_s, dtype=np.float64)})
     return run
 
 
-def sparse_cosine_top_k(weights: DataFrame, k: int, id_col: str = "item_id", term_col: str = "term",
-                        weight_col: str = "weight", block_rows: int = 1024) -> DataFrame:
-    """Per document, the ``k`` other documents with the highest inner product of their sparse weights.
+def sparse_pair_scores(weights: DataFrame, k: int | None, id_col: str = "item_id", term_col: str = "term",
+                       weight_col: str = "weight", key_col: str | None = None,
+                       block_rows: int = 1024) -> DataFrame:
+    """Inner products of sparse weight vectors between documents that share a key term.
 
-    Only documents sharing at least one term are candidates; ties on the score rounded to 6 places go to
-    the smaller id. Each block pair is densified over the terms present in that pair only, so the work
-    per task is bounded by the block size, and no row per document pair is ever emitted.
-    Output: item_id, neighbor_id, score, rank.
+    A pair of different documents is scored when they share at least one term flagged in ``key_col``
+    (every term when ``key_col`` is None); its score is the sum over all shared terms. With ``k`` set,
+    each document keeps its ``k`` best partners (score rounded to 6 places, ties to the smaller id) and a
+    ``rank``; with ``k`` None every scored pair is returned. Each block pair of documents is densified
+    over the terms present in that pair only, so work per task is bounded by the block size and no row
+    per (term, document pair) is ever emitted. Output: item_id, neighbor_id, score[, rank].
     """
-    docs = weights.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(term_col, weight_col))).alias("tw")) \
-        .select(F.col(id_col).alias("id"), F.col(f"tw.{term_col}").alias("terms"),
-                F.col(f"tw.{weight_col}").alias("weights"))
+    key = F.col(key_col) if key_col else F.lit(True)
+    entries = weights.select(id_col, term_col, weight_col, key.cast("boolean").alias("_key"))
+    docs = entries.groupBy(id_col).agg(
+        F.sort_array(F.collect_list(F.struct(term_col, weight_col, "_key"))).alias("tw")).select(
+        F.col(id_col).alias("id"), F.col(f"tw.{term_col}").alias("terms"),
+        F.col(f"tw.{weight_col}").alias("weights"), F.col("tw._key").alias("keys"))
     n = _n_blocks(docs, block_rows)
     block = F.pmod(F.xxhash64(F.col("id")), F.lit(n)).cast("int")
-    rows = F.struct("id", "terms", "weights")
+    rows = F.struct("id", "terms", "weights", "keys")
     blocks = docs.groupBy(block.alias("block")).agg(F.collect_list(rows).alias("rows"))
     left = blocks.select(F.col("rows").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("c_block"))
     right = blocks.select(F.col("block").alias("c_block"), F.col("rows").alias("c"))
-    pairs = left.join(right, "c_block").select("q", "c")
-    hits = pairs.mapInPandas(_sparse_top_hits(k), _HITS)
+    hits = left.join(right, "c_block").select("q", "c").mapInPandas(_sparse_hits(k), _HITS)
+    if k is None:
+        return hits.select(F.col("query_id").alias("item_id"), "neighbor_id", "score")
     order = [F.desc(F.round("score", 6)), F.asc("neighbor_id")]
     return top_k_per_group(hits, ["query_id"], order, k).select(
         F.col("query_id").alias("item_id"), "neighbor_id", "score", "rank")

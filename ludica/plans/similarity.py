@@ -1,9 +1,10 @@
 """Content-based similarity: item documents, TF-IDF weights, cosine pairs and top-5 neighbours.
 
-Weights live in a long (item_id, term, weight) table. The full list of scored pairs comes from a self-join
-on term followed by a sum per pair. The top-5 neighbours are computed exactly by blocked matrix products
-instead, so common terms never expand into a row per pair; ``approx_similar_items`` additionally limits
-candidates to pairs sharing an uncommon term and rescores each candidate exactly.
+Weights live in a long (item_id, term, weight) table. Pair scores come from blocked matrix products over
+the documents' sparse weights, so a term shared by many documents never expands into a row per pair:
+each pair of documents is scored once, inside the product of the two blocks holding them.
+``approx_similar_items`` limits candidates to pairs sharing an uncommon term and scores each candidate
+exactly over all shared terms.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludica.operators.retrieval import sparse_cosine_top_k
+from ludica.operators.retrieval import sparse_pair_scores
 from ludica.operators.topk import top_k_per_group
 
 WORD_RUN = "[\\p{L}\\p{N}_]{2,}"
@@ -56,10 +57,7 @@ def tfidf_weights(docs: DataFrame, stop_words: tuple[str, ...] = (), n_docs: int
 
 def item_cosine_pairs(weights: DataFrame) -> DataFrame:
     """Cosine of every ordered pair of different documents sharing a term (sum of weight products)."""
-    a = weights.select(F.col("item_id"), "term", F.col("weight").alias("wa"))
-    b = weights.select(F.col("item_id").alias("neighbor_id"), "term", F.col("weight").alias("wb"))
-    pairs = a.join(b, "term").filter(F.col("item_id") != F.col("neighbor_id"))
-    return pairs.groupBy("item_id", "neighbor_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
+    return sparse_pair_scores(weights, None)
 
 
 def top_neighbours(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -69,30 +67,18 @@ def top_neighbours(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 
 def build_item_similarity(weights: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` most similar other documents of every document (exact).
-
-    Scored by blocked matrix products over the documents' sparse weights rather than a term self-join,
-    so a term shared by most documents does not turn into a row for every pair of them.
-    """
-    return sparse_cosine_top_k(weights, k)
+    """The ``k`` most similar other documents of every document (exact)."""
+    return sparse_pair_scores(weights, k)
 
 
 def approx_similar_items(weights: DataFrame, max_df: float = 0.1, k: int = NEIGHBOURS,
                          n_docs: int | None = None) -> DataFrame:
-    """Top-``k`` neighbours where candidates share a term held by at most ``max_df`` of all documents.
+    """Top-``k`` neighbours among documents sharing a term held by at most ``max_df`` of all documents.
 
-    Common terms never generate pairs, which keeps candidate generation near linear; every candidate is
-    then scored exactly over all of its shared terms by joining both documents' weights on (item, term).
+    Candidates are found through uncommon terms only; every candidate is scored exactly over all of its
+    shared terms, common ones included.
     """
     n = F.lit(n_docs) if n_docs is not None else weights.select(F.count_distinct("item_id")).scalar()
     df = weights.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    rare = weights.join(df.filter(F.col("df") <= F.lit(max_df) * n).select("term"), "term", "left_semi")
-    a = rare.select("item_id", "term")
-    b = rare.select(F.col("item_id").alias("neighbor_id"), "term")
-    candidates = a.join(b, "term").filter(F.col("item_id") != F.col("neighbor_id")) \
-        .select("item_id", "neighbor_id").distinct()
-    left = candidates.join(weights.select("item_id", "term", F.col("weight").alias("wa")), "item_id")
-    right = weights.select(F.col("item_id").alias("neighbor_id"), "term", F.col("weight").alias("wb"))
-    scored = left.join(right, ["neighbor_id", "term"]).groupBy("item_id", "neighbor_id") \
-        .agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
-    return top_neighbours(scored, k)
+    flagged = weights.join(df, "term").withColumn("uncommon", F.col("df") <= F.lit(max_df) * n)
+    return sparse_pair_scores(flagged, k, key_col="uncommon")
