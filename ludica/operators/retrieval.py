@@ -178,15 +178,19 @@ def _sparse_hits(k: int | None):
                         keys[r, cols] = np.asarray(row["keys"], dtype=np.float64)
                 qid = np.array([r["id"] for r in q], dtype=np.int64)
                 cid = np.array([r["id"] for r in c], dtype=np.int64)
-                candidate = (qk @ ck.T) > 0
+                candidate = ((qk @ ck.T) > 0) & (qid[:, None] != cid[None, :])
                 scores = qm @ cm.T
+                if k is None:
+                    rows, cols = np.nonzero(candidate)
+                    out_q.extend(qid[rows].tolist())
+                    out_c.extend(cid[cols].tolist())
+                    out_s.extend(scores[rows, cols].tolist())
+                    continue
                 for i in range(len(qid)):
-                    idx = np.flatnonzero(candidate[i] & (cid != qid[i]))
+                    idx = np.flatnonzero(candidate[i])
                     if idx.size == 0:
                         continue
-                    if k is not None:
-                        order = np.lexsort((cid[idx], -np.round(scores[i, idx], 6)))[:k]
-                        idx = idx[order]
+                    idx = idx[np.lexsort((cid[idx], -np.round(scores[i, idx], 6)))[:k]]
                     out_q.extend([qid[i]] * len(idx))
                     out_c.extend(cid[idx].tolist())
                     out_s.extend(scores[i, idx].tolist())
