@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.operators import stats
-from ludica.operators import retrieval
-from ludica.plans import collaborative, lookups, profiling, similarity, sentiment
+from ludica.operators import retrieval, stats
+from ludica.plans import catalog, collaborative, interactions, lookups, nightly, profiling, reports, reviews
+from ludica.plans import sentiment, similarity
 from ludica.plans.store import StoreTables
-from ludica.sources.storage import materialize
+from ludica.sources import csv
+from ludica.sources.storage import materialize, new_work_dir
 
 
 def _tables(spark: SparkSession, folder: str, job: str) -> StoreTables:
@@ -53,19 +54,16 @@ def clean_games(spark, folder):
 
 
 def extract_page_attributes(spark, folder):
-    from ludica.plans.catalog import extract_page_attributes as extract
-    return extract(_tables(spark, folder, "extract_page_attributes").feeds.store_pages())
+    return catalog.extract_page_attributes(_tables(spark, folder, "extract_page_attributes").feeds.store_pages())
 
 
 def incomplete_catalog_rows(spark, folder):
-    from ludica.plans.catalog import incomplete_catalog_rows as incomplete
-    return incomplete(_tables(spark, folder, "incomplete_catalog_rows").feeds.catalog_feed())
+    return catalog.incomplete_catalog_rows(_tables(spark, folder, "incomplete_catalog_rows").feeds.catalog_feed())
 
 
 def missing_catalog_items(spark, folder):
-    from ludica.plans.interactions import missing_catalog_items as missing
     t = _tables(spark, folder, "missing_catalog_items")
-    return missing(t.reviews(), t.games())
+    return interactions.missing_catalog_items(t.reviews(), t.games())
 
 
 # Reports ----------------------------------------------------------------------------------------------------
@@ -78,9 +76,8 @@ def playtime_by_genre_year(spark, folder):
 
 
 def playtime_by_user_genre(spark, folder):
-    from ludica.plans.reports import playtime_by_user_genre as by_user
     t = _tables(spark, folder, "playtime_by_user_genre")
-    return by_user(t.user_items(), t.games())
+    return reports.playtime_by_user_genre(t.user_items(), t.games())
 
 
 def peak_year_by_genre(spark, folder):
@@ -94,8 +91,7 @@ def top_user_by_genre(spark, folder):
 
 
 def review_counts(spark, folder):
-    from ludica.plans.reports import review_counts as counts
-    return counts(_tables(spark, folder, "review_counts").reviews())
+    return reports.review_counts(_tables(spark, folder, "review_counts").reviews())
 
 
 def top_recommended_by_year(spark, folder):
@@ -349,9 +345,7 @@ def answer_api_requests(spark, folder):
 # Nightly ----------------------------------------------------------------------------------------------------
 def build_result_tables(spark, folder):
     """Run the nightly build into a fresh folder and return one row per written table with its row count."""
-    from ludica.plans.nightly import build_result_tables as nightly
-    from ludica.sources.storage import new_work_dir
-    paths = nightly(spark, folder, new_work_dir(spark, "build_result_tables"))
+    paths = nightly.build_result_tables(spark, folder, new_work_dir(spark, "build_result_tables"))
     counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.lit(p).alias("path"),
                                            F.count(F.lit(1)).alias("rows"))
               for name, p in paths.items()]
@@ -363,20 +357,17 @@ def build_result_tables(spark, folder):
 
 def export_games_csv(spark, folder):
     """Write the games table as CSV and return it read back from the files."""
-    from ludica.sources.csv import read_games_csv, write_games_csv
     t = _tables(spark, folder, "export_games_csv")
     path = f"{t.work_dir}/games_csv"
-    write_games_csv(t.games(), path)
-    return read_games_csv(spark, path)
+    csv.write_games_csv(t.games(), path)
+    return csv.read_games_csv(spark, path)
 
 
 def review_helpfulness(spark, folder):
-    from ludica.plans.reviews import review_helpfulness as helpfulness
     t = _tables(spark, folder, "review_helpfulness")
-    return helpfulness(t.review_records(), t.reviews())
+    return reviews.review_helpfulness(t.review_records(), t.reviews())
 
 
 def user_genre_affinity(spark, folder):
-    from ludica.plans.reports import user_genre_affinity as affinity
     t = _tables(spark, folder, "user_genre_affinity")
-    return affinity(t.user_items(), t.games())
+    return reports.user_genre_affinity(t.user_items(), t.games())
