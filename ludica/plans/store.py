@@ -132,8 +132,15 @@ class StoreTables:
             self.pairs(), f"{self.work_dir}/vocab_layout"))
 
     def factors(self) -> DataFrame:
-        return self._once("factors", lambda: collaborative.train_user_factors(
-            self.pairs(), self.vocab(), collaborative.item_owners(self.user_items())))
+        """User and item vectors, written as two tables (user_factors, item_factors) and read as one."""
+        if "factors" not in self._built:
+            fitted = collaborative.train_user_factors(self.pairs(), self.vocab(),
+                                                      collaborative.item_owners(self.user_items()))
+            fitted = materialize(fitted, f"{self.work_dir}/fitted_factors")
+            users = materialize(fitted.filter(F.col("kind") == "user"), f"{self.work_dir}/user_factors")
+            items = materialize(fitted.filter(F.col("kind") == "item"), f"{self.work_dir}/item_factors")
+            self._built["factors"] = users.unionByName(items)
+        return self._built["factors"]
 
     def recommendations(self) -> DataFrame:
         return self._once("recommendations", lambda: collaborative.recommend_for_users(

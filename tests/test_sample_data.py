@@ -63,3 +63,26 @@ def test_interactions_laws(tables):
     assert all(r.title is not None and r.labels is not None and r.developer is not None for r in inter)
     assert all(r.labels == sorted(set(r.labels)) for r in inter)
     assert tables.reviews_with_titles().count() == tables.labelled().count()
+
+
+def test_results_do_not_depend_on_layout(spark, folder):
+    from pyspark.sql import functions as F
+
+    from ludica.plans import catalog, reviews
+    from ludica.sources.feeds import Feeds
+    feeds = Feeds(spark, folder)
+    feed = feeds.review_feed()
+    shuffled = feed.repartition(7).orderBy(F.rand(3))
+    assert sorted(reviews.clean_reviews(feed).collect()) == sorted(reviews.clean_reviews(shuffled).collect())
+    games = catalog.clean_games(feeds.catalog_feed(), feeds.store_pages())
+    games_shuffled = catalog.clean_games(feeds.catalog_feed().repartition(5).orderBy(F.rand(5)),
+                                         feeds.store_pages().repartition(3))
+    assert sorted(games.collect()) == sorted(games_shuffled.collect())
+
+
+def test_dedupe_is_idempotent(tables):
+    from ludica.plans import reviews
+    raw = reviews.review_rows(tables.review_records())
+    once = reviews.dedupe_reviews(raw)
+    assert sorted(once.collect()) == sorted(reviews.dedupe_reviews(once).collect())
+    assert once.count() <= raw.count()
