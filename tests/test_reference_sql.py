@@ -12,9 +12,12 @@ from ludica.sql import REFERENCE_SQL, reference_sql
 TABLES = ["library_export", "catalog_feed", "embeddings"]
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} sample here")
+    return path
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,7 @@ def normalise(value):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_equals_reference_sql(spark, duck, folder, name):
-    expected = sorted(tuple(normalise(v) for v in row) for row in duck.execute(reference_sql(name)).fetchall())
-    got = sorted(tuple(normalise(v) for v in row) for row in getattr(runs, name)(spark, folder).collect())
+    expected = sorted((tuple(normalise(v) for v in row) for row in duck.execute(reference_sql(name)).fetchall()),
+                      key=repr)
+    got = sorted((tuple(normalise(v) for v in row) for row in getattr(runs, name)(spark, folder).collect()), key=repr)
     assert got == expected
