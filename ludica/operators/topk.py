@@ -30,3 +30,15 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
 def preview(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
     """The first ``n`` rows under ``order`` (a deterministic head of a table)."""
     return df.orderBy(*order).limit(n)
+
+
+def hash_sample(df: DataFrame, fraction: float, key: Column, seed: int = 42) -> DataFrame:
+    """A reproducible sample of about ``fraction`` of the rows, chosen by the MD5 of '{seed}:{key}'.
+
+    Membership depends only on each row's key, so the sample is the same on every run and layout, and
+    it is a narrow filter (no sort, no shuffle) whatever the table size.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    # The first 8 hex digits of the digest, read as a number in [0, 1).
+    position = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(16 ** 8))
+    return df.filter(position < F.lit(fraction))

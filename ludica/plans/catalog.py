@@ -101,6 +101,12 @@ def missing_fields() -> Column:
     return F.filter(F.array(*flags), lambda name: name.isNotNull())
 
 
+def incomplete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a null in any of ``cols``, with the names of those columns in ``missing``."""
+    names = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda n: n.isNotNull())
+    return df.withColumn("missing", names).filter(F.size("missing") > 0)
+
+
 def incomplete_catalog_rows(feed: DataFrame) -> DataFrame:
     """The page-fetch work list: ids whose record still has gaps, with the fields missing."""
     rows = catalog_rows(feed).withColumn("missing", missing_fields())

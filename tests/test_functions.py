@@ -93,3 +93,18 @@ def test_unescape_list(spark):
 
 def test_match_key(spark):
     assert one(spark, match_key, "\xa0 RPG  ") == "rpg"
+
+
+def test_hash_sample_is_reproducible_and_proportional(spark):
+    from ludica.operators.topk import hash_sample
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    first = {r.k for r in hash_sample(df, 0.25, F.col("k")).collect()}
+    again = {r.k for r in hash_sample(df.repartition(7), 0.25, F.col("k")).collect()}
+    assert first == again and 4500 < len(first) < 5500
+
+
+def test_incomplete_rows_lists_missing_columns(spark):
+    from ludica.plans.catalog import incomplete_rows
+    df = spark.createDataFrame([(1, "a", None), (2, None, None), (3, "c", 1.0)], "id int, t string, p double")
+    got = {r.id: r.missing for r in incomplete_rows(df, ["t", "p"]).collect()}
+    assert got == {1: ["p"], 2: ["t", "p"]}
