@@ -149,3 +149,24 @@ def _date(s):
         except ValueError:
             pass
     return None
+
+
+def interactions(review_rows, labels_by_key, games_by_id, pages, url_prefix):
+    """{(line_no, pos): (user_id, title, item_id, price, developer, labels, sentiment)}."""
+    out = {}
+    for key, (user, item, _, _, _, _, _) in review_rows.items():
+        if item in games_by_id:
+            title, _, genres, tags, price, _, developer = games_by_id[item]
+        else:
+            url = f"{url_prefix}{item}" if item is not None else None
+            found = page_fields(pages[url]) if url in pages else dict.fromkeys(
+                ["title", "genres", "tags", "price", "developer"])
+            title, genres, tags = found["title"], found["genres"], found["tags"]
+            price, developer = found["price"], found["developer"]
+        if title is None:
+            continue
+        labels = None if genres is None and tags is None else sorted(set((genres or []) + (tags or [])))
+        if labels is None or developer is None:
+            continue
+        out[key] = (user, title, item, 0.0 if price is None else price, developer, labels, labels_by_key[key])
+    return out

@@ -51,6 +51,27 @@ def test_games_match_brute_force(tables, folder):
     assert got == expected
 
 
+def test_interactions_match_brute_force(tables, folder):
+    from ludica.plans.interactions import STORE_APP_URL
+    review_rows, _ = brute_force.reviews(rows(f"select line_no, line from '{folder}/review_feed.parquet'"))
+    lexicon = {t: (n, u, p) for t, n, u, p in rows(
+        f"select term, neg, neu, pos from '{folder}/sentiment_lexicon.parquet'")}
+    translations = {}
+    for _, sha, text in rows(f"select lang, text_sha2, text_en from '{folder}/translations.parquet' "
+                             "where text_en is not null order by lang"):
+        translations.setdefault(sha, text)
+    columns = ["id", "title", "url", "genres", "tags", "price", "release_date", "developer", "publisher",
+               "app_name", "reviews_url", "specs", "early_access"]
+    pages = dict(rows(f"select url, html from '{folder}/store_pages.parquet'"))
+    games = brute_force.games(rows(f"select line_no, {', '.join(columns)} from '{folder}/catalog_feed.parquet'"),
+                              columns, pages)
+    expected = brute_force.interactions(review_rows, brute_force.labels(review_rows, lexicon, translations),
+                                        games, pages, STORE_APP_URL)
+    got = {(r.line_no, r.review_pos): (r.user_id, r.title, r.item_id, r.price, r.developer, r.labels, r.sentiment)
+           for r in tables.interactions().collect()}
+    assert got == expected
+
+
 def test_user_items_keep_repeats(tables, folder):
     n = rows(f"select count(*) from '{folder}/library_export.parquet' where item_id is not null")[0][0]
     assert tables.user_items().count() == n
