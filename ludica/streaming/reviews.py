@@ -66,7 +66,10 @@ def merge_batch(batch: DataFrame, batch_id: int, tables: ReviewStreamTables, tra
 
     rows = review_plans.review_rows(review_plans.parse_review_lines(parsed))
     bucket = F.pmod(F.xxhash64(*COPY_KEY), F.lit(buckets)).cast("int")
-    new = _labelled_rows(rows, translations, lexicon).withColumn("bucket", bucket).select(*STATE_COLUMNS)
+    staged_new = f"{tables.staging}/new/batch={batch_id}"
+    _labelled_rows(rows, translations, lexicon).withColumn("bucket", bucket).select(*STATE_COLUMNS) \
+        .write.mode("overwrite").parquet(staged_new)
+    new = spark.read.parquet(staged_new)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most ``buckets`` values
     if not touched:
         return
