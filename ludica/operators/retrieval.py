@@ -71,32 +71,43 @@ def _matrices(pair):
     return q, qid, qv, cid, cv
 
 
+def _best_k(keys: np.ndarray, valid: np.ndarray, k: int):
+    """Row and column positions of each row's ``k`` largest ``keys`` among ``valid`` entries.
+
+    Columns must be in ascending id order: the stable sort then breaks ties by the smaller id.
+    """
+    ranked = np.where(valid, -keys, np.inf)
+    kk = min(k, keys.shape[1])
+    top = np.argsort(ranked, axis=1, kind="stable")[:, :kk]
+    rows = np.repeat(np.arange(keys.shape[0]), kk)
+    cols = top.ravel()
+    keep = valid[rows, cols]
+    return rows[keep], cols[keep]
+
+
 def _top_hits(k: int, exclude_self: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out_q, out_c, out_s = [], [], []
             for _, pair in batch.iterrows():
                 q, qid, qv, cid, cv = _matrices(pair)
+                order = np.argsort(cid, kind="stable")
+                cid, cv = cid[order], cv[order]
                 scores = qv @ cv.T
-                for i in range(len(qid)):
-                    s = scores[i]
-                    keep = np.ones(len(cid), dtype=bool)
-                    if exclude_self:
-                        keep &= cid != qid[i]
-                    excluded = q[i]["exclude"] if "exclude" in q[i] else None
+                valid = np.ones(scores.shape, dtype=bool)
+                if exclude_self:
+                    valid &= qid[:, None] != cid[None, :]
+                for i, row in enumerate(q):
+                    excluded = row["exclude"] if "exclude" in row else None
                     if excluded is not None and len(excluded):
-                        keep &= ~np.isin(cid, np.asarray(excluded, dtype=np.int64))
-                    idx = np.flatnonzero(keep)
-                    if idx.size == 0:
-                        continue
-                    order = np.lexsort((cid[idx], -s[idx]))[:k]
-                    chosen = idx[order]
-                    out_q.extend([qid[i]] * len(chosen))
-                    out_c.extend(cid[chosen].tolist())
-                    out_s.extend(s[chosen].tolist())
-            yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                                "neighbor_id": np.asarray(out_c, dtype=np.int64),
-                                "score": np.asarray(out_s, dtype=np.float64)})
+                        valid[i] &= ~np.isin(cid, np.asarray(excluded, dtype=np.int64))
+                rows, cols = _best_k(scores, valid, k)
+                out_q.append(qid[rows])
+                out_c.append(cid[cols])
+                out_s.append(scores[rows, cols])
+            yield pd.DataFrame({"query_id": np.concatenate(out_q) if out_q else np.array([], dtype=np.int64),
+                                "neighbor_id": np.concatenate(out_c) if out_c else np.array([], dtype=np.int64),
+                                "score": np.concatenate(out_s) if out_s else np.array([], dtype=np.float64)})
     return run
 
 
@@ -178,22 +189,17 @@ def _sparse_hits(k: int | None):
                         keys[r, cols] = np.asarray(row["keys"], dtype=np.float64)
                 qid = np.array([r["id"] for r in q], dtype=np.int64)
                 cid = np.array([r["id"] for r in c], dtype=np.int64)
+                order = np.argsort(cid, kind="stable")
+                cid, cm, ck = cid[order], cm[order], ck[order]
                 candidate = ((qk @ ck.T) > 0) & (qid[:, None] != cid[None, :])
                 scores = qm @ cm.T
                 if k is None:
                     rows, cols = np.nonzero(candidate)
-                    out_q.extend(qid[rows].tolist())
-                    out_c.extend(cid[cols].tolist())
-                    out_s.extend(scores[rows, cols].tolist())
-                    continue
-                for i in range(len(qid)):
-                    idx = np.flatnonzero(candidate[i])
-                    if idx.size == 0:
-                        continue
-                    idx = idx[np.lexsort((cid[idx], -np.round(scores[i, idx], 6)))[:k]]
-                    out_q.extend([qid[i]] * len(idx))
-                    out_c.extend(cid[idx].tolist())
-                    out_s.extend(scores[i, idx].tolist())
+                else:
+                    rows, cols = _best_k(np.round(scores, 6), candidate, k)
+                out_q.extend(qid[rows].tolist())
+                out_c.extend(cid[cols].tolist())
+                out_s.extend(scores[rows, cols].tolist())
             yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
                                 "neighbor_id": np.asarray(out_c, dtype=np.int64),
                                 "score": np.asarray(out_s, dtype=np.float64)})
