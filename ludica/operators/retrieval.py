@@ -133,18 +133,19 @@ def _count_above():
             for _, pair in batch.iterrows():
                 q, qid, qv, cid, cv = _matrices(pair)
                 scores = qv @ cv.T
-                for i in range(len(qid)):
-                    target, threshold = q[i]["target"], q[i]["threshold"]
-                    s = scores[i]
-                    keep = cid != target
-                    excluded = q[i]["exclude"]
+                target = np.array([row["target"] for row in q], dtype=np.int64)
+                threshold = np.array([row["threshold"] for row in q], dtype=np.float64)
+                valid = cid[None, :] != target[:, None]
+                for i, row in enumerate(q):
+                    excluded = row["exclude"]
                     if excluded is not None and len(excluded):
-                        keep &= ~np.isin(cid, np.asarray(excluded, dtype=np.int64))
-                    better = (s > threshold) | ((s == threshold) & (cid < target))
-                    out_q.append(qid[i])
-                    out_n.append(int(np.count_nonzero(better & keep)))
-            yield pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64),
-                                "above": np.asarray(out_n, dtype=np.int64)})
+                        valid[i] &= ~np.isin(cid, np.asarray(excluded, dtype=np.int64))
+                better = (scores > threshold[:, None]) | (
+                    (scores == threshold[:, None]) & (cid[None, :] < target[:, None]))
+                out_q.append(qid)
+                out_n.append(np.count_nonzero(better & valid, axis=1).astype(np.int64))
+            yield pd.DataFrame({"query_id": np.concatenate(out_q) if out_q else np.array([], dtype=np.int64),
+                                "above": np.concatenate(out_n) if out_n else np.array([], dtype=np.int64)})
     return run
 
 
