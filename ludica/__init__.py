@@ -3,7 +3,8 @@
 Cleans raw store feeds (catalog, user libraries, review lines, stored store pages) into typed tables,
 labels review sentiment, profiles the catalog, ranks items and users by genre and year, and builds
 content-based and collaborative recommendations. Every job is a lazy DataFrame plan; the few steps that
-need Python (literal parsing, HTML parsing, entity decoding) run as Arrow-batched pandas functions.
+need Python (literal parsing, HTML parsing, entity decoding, block matrix products) run as Arrow-batched
+pandas functions.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
@@ -12,6 +13,6 @@ import sys as _sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Functions of this package that run inside Python workers (literal and HTML parsing, entity decoding) are
+# Functions of this package that run inside Python workers (parsers, entity decoding, block products) are
 # shipped with the task by value, so executors do not need the package installed.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
