@@ -50,3 +50,15 @@ def test_answers_gather_rows_per_request(spark):
     got = {r.request_id: r for r in lookups.answer_api_requests(req, {"PlayTimeGenre": peak}).collect()}
     assert json.loads(got[1].answer) == [{"genre": "RPG", "release_year": 2012}]
     assert not got[2].found and got[2].answer is None and not got[3].found
+
+
+def test_user_recommendations_match_user_ids_exactly(spark):
+    recs = spark.createDataFrame([("Ann", 1, 10, "Alpha", True), ("Ann", 2, 20, "Beta", True),
+                                  ("ann", 1, 30, "Gamma", False)],
+                                 "user_id string, rank int, item_id bigint, title string, known boolean")
+    req = requests_df(spark, [(1, "UserRecommendation", "Ann"), (2, "UserRecommendation", "ann"),
+                              (3, "UserRecommendation", " Ann"), (4, "ItemRecommendation", "Ann")])
+    got = sorted(tuple(r) for r in lookups.lookup_user_recommendations(req, recs).collect())
+    assert got == [(1, 1, 10, "Alpha", True), (1, 2, 20, "Beta", True), (2, 1, 30, "Gamma", False)]
+    asked = sorted(r.user_id for r in lookups.requested_users(req).collect())
+    assert asked == [" Ann", "Ann", "ann"]
