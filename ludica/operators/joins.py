@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table (in rows) that a job broadcasts to every executor after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table (in rows) that a job broadcasts to every executor after counting it; narrow lookup rows
+# (an id and a few short fields) stay within tens of megabytes at this size.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join.
 
-    Use on inputs that are cheap to count (small reference tables read from storage).
+    Use on inputs that are cheap to count (reference tables read from storage). Past the limit the join
+    shuffles both sides, and adaptive execution splits any partition that a hot key makes too large.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 

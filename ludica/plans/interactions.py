@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludica.functions.labels import merge_labels
+from ludica.operators.joins import broadcast_if_small
 from ludica.plans.catalog import extract_page_attributes
 
 # Address of an item's store page when the catalog has no record of it.
@@ -39,9 +40,13 @@ def item_attributes(reviews: DataFrame, games: DataFrame, pages: DataFrame,
 
 def build_interactions(labelled: DataFrame, games: DataFrame, pages: DataFrame,
                        url_prefix: str = STORE_APP_URL) -> DataFrame:
-    """Labelled reviews with title, labels, price and developer; rows without them are dropped."""
+    """Labelled reviews with title, labels, price and developer; rows without them are dropped.
+
+    A few items draw a large share of all reviews, so the per-item attributes are broadcast after a size
+    check and the reviews never shuffle by item.
+    """
     attributes = item_attributes(labelled, games, pages, url_prefix)
-    joined = labelled.join(attributes, "item_id", "left")
+    joined = labelled.join(broadcast_if_small(attributes), "item_id", "left")
     labels = merge_labels(F.col("genres"), F.col("tags"))
     return joined.filter(F.col("title").isNotNull()).select(
         "line_no", "review_pos", "user_id", "title", "item_id",

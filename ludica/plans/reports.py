@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions.text import BLANK, strip_white_space
+from ludica.operators.joins import broadcast_if_small
 from ludica.operators.topk import top_k_per_group
 
 FACT_COLUMNS = ["user_id", "id", "genre", "release_year", "playtime_forever"]
@@ -29,9 +30,14 @@ def _genre_years(games: DataFrame) -> DataFrame:
 
 
 def genre_playtime_facts(user_items: DataFrame, games: DataFrame) -> DataFrame:
-    """One playtime fact per library row and genre of the owned item, with the item's release year."""
+    """One playtime fact per library row and genre of the owned item, with the item's release year.
+
+    Library rows cannot be pre-aggregated here (every row is a fact), and a few items are owned by a
+    large share of users, so the catalog side is broadcast after a size check: a hot item then costs
+    nothing extra, as each library row meets its genres in the task that reads it.
+    """
     rows = _complete_library_rows(user_items).select("user_id", "id", "playtime_forever")
-    return rows.join(_genre_years(games), "id").select(*FACT_COLUMNS)
+    return rows.join(broadcast_if_small(_genre_years(games)), "id").select(*FACT_COLUMNS)
 
 
 def playtime_by_genre_year(user_items: DataFrame, games: DataFrame) -> DataFrame:
