@@ -128,3 +128,15 @@ def score_quality(measured: DataFrame, model: QuadraticDiscriminant, name: str =
     schema = T.StructType([T.StructField(name, T.DoubleType()) if f.name == "statistics" else f
                            for f in measured.schema.fields])
     return measured.mapInArrow(score, schema)
+
+
+def keep_good(docs: DataFrame, model: QuadraticDiscriminant, least_score: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose whole text scores at least ``least_score``, unchanged."""
+    def keep(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text))
+            if batch.num_rows:
+                scores = model.score(np.array([text_statistics(t.as_py()) for t in texts]))
+                yield batch.filter(pa.array(scores >= least_score))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.llm import mixing, neighbours, packing, quality, token_files, token_lengths, web_archive
+from ludica.llm import mixing, neighbours, packing, quality, shingle_join, token_files, token_lengths, web_archive
 from ludica.llm.tokens import encoded_lengths, tokenizer_file
 from ludica.sources.storage import materialize, new_work_dir
 
@@ -69,3 +69,9 @@ def text_quality(spark: SparkSession, folder: str, least_score: float = 0.7) ->
     model = quality.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"), "quality")
     return quality.score_quality(measured, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= least_score).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.linked_documents(_table(spark, folder, "documents"), new_work_dir(spark, "near_copies"),
+                                         words=3, percent=90)
