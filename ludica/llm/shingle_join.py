@@ -30,6 +30,8 @@ MOST_MATCHES = 8
 CHECK_COST = 50
 # A group with more prefix or set entries than this is compared in blocks.
 BLOCK_ENTRIES = 2_000_000
+# Most document ids, 8 bytes each, that are broadcast to pick rows; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -90,16 +92,20 @@ def _members(group: pa.Table, column: str):
 
 
 def _with_partner(group: pa.Table, percent: int) -> pa.Table:
-    """Members of a group that share enough prefix shingles with another one of similar size."""
+    """Members of a group that share enough prefix shingles with another one of similar size.
+
+    Two documents may meet in several groups; only the one with the smallest leader counts.
+    """
     sizes, shared = _members(group, "prefix")
+    _, groups_shared = _members(group, "leaders")
     matches = group.column("matches").to_numpy()
     keep = np.zeros(len(sizes), bool)
     for k in range(len(sizes)):
-        near = ((shared(k) >= np.minimum(matches, matches[k]))
+        near = ((shared(k) >= np.minimum(matches, matches[k])) & (groups_shared(k) == 1)
                 & (np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent))
         near[k] = False
         keep[k] = near.any()
-    return group.select(["leader", "doc_id"]).filter(pa.array(keep))
+    return group.select(["leader", "doc_id", "size"]).filter(pa.array(keep))
 
 
 def _linked(group: pa.Table, percent: int) -> pa.Table:
@@ -132,6 +138,11 @@ def _in_blocks(members: DataFrame, entries: str) -> DataFrame:
             .drop("blocks", "own", "other", entries))
 
 
+def _by_id(ids: DataFrame) -> DataFrame:
+    """A written table of ids to join with: sent to all executors only if it is known to be small."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     """Size and content key of every document's set and, in rows of their own, the shingle counts by cell."""
     def describe(batches):
@@ -168,8 +179,9 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
     """Every document with the group of documents it is linked to: doc_id, n_shingles, component_id.
 
     component_id is the smallest doc_id that can be reached over links, the document's own included. Texts
-    without words and null texts are linked with nothing. Rows that share a doc_id share its links; a null
-    doc_id has a null component_id; other columns are left out.
+    without words and null texts are linked with nothing. Rows that repeat a doc_id with another text may be
+    linked through each other; a null doc_id has a null component_id unless an equal text has an id; other
+    columns are left out.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = materialize(_describe(docs, words), f"{work_dir}/described")
@@ -179,7 +191,10 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
     # Documents with equal sets are one group from the start; the smallest id stands for all.
     first = sets.where("content is not null and doc_id is not null").groupBy("content").agg(
         F.min("doc_id").alias("first_id"))
-    distinct = docs.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
+    copies = materialize(sets.join(first, "content").groupBy("doc_id")
+                         .agg(F.min(F.col("doc_id") != F.col("first_id")).alias("copy")).where("copy").drop("copy"),
+                         f"{work_dir}/copies")
+    distinct = docs.join(_by_id(copies), "doc_id", "left_anti").where("doc_id is not null")
 
     def look_up(batches):
         for batch in batches:
@@ -191,22 +206,26 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
                     rows.append((i, len(shingles), matches, chosen.view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
+                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32()),
                  pa.array(columns[3], pa.list_(pa.int64()))], ["doc_id", "size", "matches", "prefix"])
 
-    prefixes = materialize(distinct.mapInArrow(look_up, "doc_id long, size long, matches long, prefix array<long>"),
+    prefixes = materialize(distinct.mapInArrow(look_up, "doc_id long, size int, matches int, prefix array<long>"),
                            f"{work_dir}/prefixes")
-    postings = prefixes.select("doc_id", "matches", F.explode("prefix").alias("shingle"))
+    postings = prefixes.select("doc_id", "size", "matches", F.explode("prefix").alias("shingle"))
     leaders = (postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"),
                                                F.min("matches").alias("asked")).where("leader < last").drop("last"))
-    # A document with fewer shared shingles than anyone who has them asks for can't be similar to any.
-    met = (postings.join(leaders, "shingle").groupBy("doc_id")
-           .agg(F.count(F.lit(1)).alias("shared"), F.min("asked").alias("asked"), F.collect_set("leader").alias("leaders"))
-           .where("shared >= asked").select("doc_id", F.explode("leaders").alias("leader")))
+    # Only shingles that others have matter from here on. A document with fewer of them than anyone who has
+    # them asks for can't be similar to any.
+    met = (postings.join(leaders, "shingle").groupBy("doc_id", "size", "matches")
+           .agg(F.min("asked").alias("asked"), F.collect_set("leader").alias("leaders"),
+                F.collect_set("shingle").alias("prefix")).where(F.size("prefix") >= F.col("asked")).drop("asked")
+           .withColumn("leader", F.explode("leaders"))
+           .withColumn("leaders", F.filter("leaders", lambda other: other <= F.col("leader"))))
     candidates = materialize(
-        _in_blocks(met.join(prefixes, "doc_id").withColumn("entries", F.size("prefix")), "entries")
-        .groupBy("leader", "i", "j").applyInArrow(lambda g: _with_partner(g, percent), "leader long, doc_id long")
-        .distinct(), f"{work_dir}/candidates")
+        _in_blocks(met.withColumn("entries", F.size("prefix")), "entries").groupBy("leader", "i", "j")
+        .applyInArrow(lambda g: _with_partner(g, percent), "leader long, doc_id long, size int").distinct(),
+        f"{work_dir}/candidates")
+    ids = materialize(candidates.select("doc_id").distinct(), f"{work_dir}/candidate_ids")
 
     def keep_sets(batches):
         for batch in batches:
@@ -215,11 +234,10 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
                 [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["doc_id", "size", "shingles"])
 
-    full = docs.join(candidates.select("doc_id").distinct(), "doc_id").mapInArrow(
+    full = distinct.join(_by_id(ids), "doc_id").select("doc_id", "text").mapInArrow(
         keep_sets, "doc_id long, size long, shingles array<long>")
-    links = (_in_blocks(candidates.join(prefixes.select("doc_id", F.col("size").alias("entries")), "doc_id"), "entries")
-             .join(full, "doc_id").groupBy("leader", "i", "j")
-             .applyInArrow(lambda g: _linked(g, percent), "a long, b long"))
+    links = (_in_blocks(candidates.withColumnRenamed("size", "entries"), "entries").join(full, "doc_id")
+             .groupBy("leader", "i", "j").applyInArrow(lambda g: _linked(g, percent), "a long, b long"))
     reached = connected_components(links, work_dir)
     groups = first.join(reached, F.col("first_id") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first_id").alias("component_id"))
