@@ -17,7 +17,6 @@ from __future__ import annotations
 import struct
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -45,19 +44,23 @@ def encode_block(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
     rank_of = np.zeros(len(counts), dtype="<u4")
     rank_of[table] = np.arange(len(table))
     ranks = rank_of[flat]
-    n_bytes = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    longest = max(1, (len(table) - 1).bit_length() + 7 >> 3)
+    n_bytes = np.ones(len(ranks), np.uint8)
+    for k in range(1, longest):
+        n_bytes += ranks >= 1 << 8 * k
     padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     padded[:len(ranks)] = n_bytes - 1
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < n_bytes[:, None]]
+    fours = padded.reshape(-1, 4)
+    control = fours[:, 0] | fours[:, 1] << 2 | fours[:, 2] << 4 | fours[:, 3] << 6
+    data = ranks.view(np.uint8).reshape(-1, 4)[:, :longest][np.arange(longest) < n_bytes[:, None]]
     known = np.array([d is not None for d in doc_ids], dtype=np.uint8)
     return b"".join([struct.pack(HEADER, MAGIC, len(ids), len(table), len(flat), len(data)), table.tobytes(),
                      np.array([d or 0 for d in doc_ids], dtype="<i8").tobytes(), lengths.tobytes(),
                      known.tobytes(), control.tobytes(), data.tobytes()])
 
 
-def decode_block(read) -> tuple[list[int | None], list[np.ndarray]] | None:
-    """The next block's document ids and token ids from ``read(n_bytes)``; None at the end of the file."""
+def decode_block(read) -> tuple[list[int | None], np.ndarray, np.ndarray] | None:
+    """The next block from ``read(n_bytes)``: document ids, their lengths and all ids; None at the end."""
     head = read(struct.calcsize(HEADER))
     if not head:
         return None
@@ -75,12 +78,11 @@ def decode_block(read) -> tuple[list[int | None], list[np.ndarray]] | None:
     ends = np.cumsum(n_bytes, dtype=np.int64)
     starts = ends - n_bytes
     ranks = data[starts].astype(np.uint32) if n_ids else np.empty(0, np.uint32)
-    for k in range(1, 4):
+    for k in range(1, int(n_bytes.max(initial=1))):
         longer = np.flatnonzero(n_bytes > k)
         ranks[longer] |= data[starts[longer] + k].astype(np.uint32) << (8 * k)
     ids = table[ranks] if n_ids else ranks
-    return ([d if k else None for d, k in zip(doc_ids, known)],
-            np.split(ids, np.cumsum(lengths, dtype=np.int64)[:-1]) if n_docs else [])
+    return [d if k else None for d, k in zip(doc_ids, known)], lengths, ids
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
@@ -128,15 +130,20 @@ def read_token_files(files: DataFrame) -> DataFrame:
     placed = files.select("part", "file", F.coalesce(before, F.lit(0)).alias("start"))
 
     def read(batches):
-        for frame in batches:
-            for path, start in zip(frame["file"], frame["start"]):
+        for batch in batches:
+            for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with open_file(path) as file:
                     while block := decode_block(file.read):
-                        doc_ids, ids = block
-                        sizes = np.array([len(i) for i in ids], dtype=np.int64)
-                        ends = start + np.cumsum(sizes)
-                        yield pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "start": ends - sizes,
-                                            "n_tokens": sizes, "ids": [i.tobytes() for i in ids]})
-                        start = ends[-1]
-
-    return one_task_each(placed, "part").mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")
+                        doc_ids, lengths, ids = block
+                        ends = np.cumsum(lengths, dtype=np.int64)
+                        bounds = pa.array(np.concatenate([[0], ends]) * 4, pa.int64())
+                        binary = pa.LargeBinaryArray.from_buffers(
+                            pa.large_binary(), len(doc_ids), [None, bounds.buffers()[1], pa.py_buffer(ids)])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths, pa.int64()),
+                             pa.array(lengths, pa.int64()), binary.cast(pa.binary())],
+                            ["doc_id", "start", "n_tokens", "ids"])
+                        start += int(ends[-1])
+
+    return one_task_each(placed, "part").select("file", "start").mapInArrow(
+        read, "doc_id long, start long, n_tokens long, ids binary")

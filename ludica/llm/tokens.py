@@ -2,7 +2,7 @@
 
 Byte-pair tokenizers split a text into words before they merge bytes, so a text's ids are the ids of its
 words put together. ``TextEncoder`` cuts texts at places where every supported tokenizer cuts too, encodes
-unseen pieces through the ``tokenizers`` library in batches, and remembers a bounded number of them.
+unseen pieces through the ``tokenizers`` library, and remembers a bounded number of them.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ _WORD = "0-9" + _LETTER
 # A piece ends after a letter, digit or ASCII mark and before an ASCII mark or space. Anything else (other
 # scripts, combining marks, unusual spaces) stays inside one piece up to the next such place.
 PIECE = re.compile(
-    f"[{_SPACE}]*+(?:[{_MARK}]++[{_WORD}]*+|[{_WORD}]++)(?=[{_SPACE}{_MARK}]|\\Z)"
+    f"[{_SPACE}]*+(?:[{_WORD}]++|[{_MARK}]++[{_WORD}]*+)(?![^{_SPACE}{_MARK}])"
     f"|[\\s\\S]+?[{_WORD}](?=[{_SPACE}{_MARK}])|[\\s\\S]+")
 PLAIN_WORD = re.compile(f" ?[{_LETTER}]+")
 LETTERS = [chr(c) for c in range(0x180) if PLAIN_WORD.fullmatch(chr(c))]
 
-REMEMBERED_PIECES = 400_000
+# Common words turn up early, so the first pieces seen are the ones to remember.
+REMEMBERED_PIECES = 500_000
 LONGEST_REMEMBERED = 64
 TEXTS_AT_ONCE = 128
 
@@ -41,15 +42,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes texts with a tokenizer definition; special-token strings in a text count as ordinary text."""
+class TextEncoder(dict):
+    """Ids of text pieces, encoded when first asked for, and of whole texts put together from them.
+
+    Special-token strings in a text count as ordinary text.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
         # How the model sees letters and a leading space, so that plain words skip the general path.
         self._forms = {ord(c): self._form(c) for c in LETTERS} | {32: self._form(" a")[:-1]}
 
@@ -58,29 +63,20 @@ class TextEncoder:
         text = normalizer.normalize_str(piece) if normalizer else piece
         return "".join(form for form, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
-    def _learn(self, pieces: list[str]) -> None:
-        merge, forms, other = self._tokenizer.model.tokenize, self._forms, []
-        for piece in pieces:
-            if PLAIN_WORD.fullmatch(piece):
-                self._known[piece] = array("I", [t.id for t in merge(piece.translate(forms))]).tobytes()
-            else:
-                other.append(piece)
-        for piece, encoding in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self._known[piece] = array("I", encoding.ids).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit numbers; a null text counts as an empty one."""
-        pieces = [PIECE.findall(text) if text else [] for text in texts]
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        new = list(set().union(*pieces).difference(self._known))
-        self._learn(new)
-        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, p)), dtype=np.uint32) for p in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self._known[piece]
+    def __missing__(self, piece: str) -> bytes:
+        if PLAIN_WORD.fullmatch(piece):
+            ids = [token.id for token in self._merge(piece.translate(self._forms))]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = array("I", ids).tobytes()
+        if len(self) < REMEMBERED_PIECES and len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
         return ids
 
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a whole text as unsigned 32-bit numbers; a null text counts as an empty one."""
+        return np.frombuffer(b"".join(map(self.__getitem__, PIECE.findall(text or ""))), dtype=np.uint32)
+
 
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
@@ -103,7 +99,7 @@ def encode_batches(definition: str, batches: Iterable[pa.RecordBatch], text: str
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(start, TEXTS_AT_ONCE)
-            ids = encoder.encode(part.column(part.schema.get_field_index(text)).to_pylist())
+            ids = [encoder.encode(t.as_py()) for t in part.column(part.schema.get_field_index(text))]
             yield part, [np.concatenate([i, end]) for i in ids] if len(end) else ids
 
 
