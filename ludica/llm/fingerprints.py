@@ -63,9 +63,9 @@ def _fill(bins: Column) -> Column:
                 found.isNotNull(), found).otherwise(F.get(values, F.pmod(F.xxhash64(i, t), F.lit(N_BINS))
                                                           .cast("int")))), first)
 
-        return _let(F.struct(F.sequence(F.lit(1), steps.cast("int")).alias("tries"), F.get(used, F.lit(0)).alias("first")),
-                    lambda s: F.transform(values, lambda v, i: F.when(v.isNotNull(), v).otherwise(
-                        borrow(i, s["tries"], s["first"]))))
+        start = F.struct(F.sequence(F.lit(1), steps.cast("int")).alias("tries"), F.get(used, F.lit(0)).alias("first"))
+        return _let(start, lambda s: F.transform(values, lambda v, i: F.when(v.isNotNull(), v).otherwise(
+            borrow(i, s["tries"], s["first"]))))
 
     return _let(bins, filled)
 

@@ -23,7 +23,8 @@ def probes(inside: np.ndarray, n_probes: int) -> list[np.ndarray]:
     ``inside`` has the query's place in its cell, 0 to 1, for each projection. A neighbouring cell is less
     likely the further away its border is; costs are the squared distances to the borders crossed.
     """
-    moves = sorted([(x * x, k, -1) for k, x in enumerate(inside)] + [((1 - x) ** 2, k, 1) for k, x in enumerate(inside)])
+    moves = sorted([(x * x, k, -1) for k, x in enumerate(inside)]
+                   + [((1 - x) ** 2, k, 1) for k, x in enumerate(inside)])
     found, waiting = [np.zeros(len(inside), np.int64)], [(moves[0][0], (0,))]
     while waiting and len(found) < n_probes:
         cost, chosen = heapq.heappop(waiting)
@@ -79,7 +80,8 @@ def _search(members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     crowded = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("m"))
                .join(queries.groupBy("bucket").agg(F.count(F.lit(1)).alias("q")), "bucket")
                .where((F.col("m") > BLOCK) | (F.col("q") > BLOCK))
-               .select("bucket", F.ceil(F.col("m") / BLOCK).alias("m_blocks"), F.ceil(F.col("q") / BLOCK).alias("q_blocks")))
+               .select("bucket", F.ceil(F.col("m") / BLOCK).alias("m_blocks"),
+                       F.ceil(F.col("q") / BLOCK).alias("q_blocks")))
     one = F.lit(1).cast("long")
 
     def blocks(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:

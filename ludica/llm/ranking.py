@@ -19,4 +19,5 @@ def rank_in_groups(rows: DataFrame, group: list[str], part: Column, order: list)
     parts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
              .select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
     numbered = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.join(parts, keys).withColumn("_rank", F.col("_rank") - 1 + F.col("_before")).drop("_part", "_before")
+    return (numbered.join(parts, keys).withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
+            .drop("_part", "_before"))

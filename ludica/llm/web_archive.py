@@ -144,7 +144,8 @@ def parse_record(record: bytes, problem: str | None = None) -> dict:
     http, _, payload = block.partition(b"\r\n\r\n")
     record_type = headers.get("warc-type")
     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    told = [v for k, _, v in (line.partition(b":") for line in http.split(b"\r\n")) if k.strip().lower() == b"content-length"]
+    told = [value for key, _, value in (line.partition(b":") for line in http.split(b"\r\n"))
+            if key.strip().lower() == b"content-length"]
     size = int(told[0]) if told and told[0].strip().isdigit() else len(payload)
     if not problem:
         if not found or not version.startswith("WARC/1."):
