@@ -114,7 +114,8 @@ def nearest_neighbours(vectors: DataFrame, query_ids: Column, work_dir: str, k:
     values = F.col(vector).cast("array<double>")
     usable = (vectors.select(F.col(vec_id).cast("long").alias("vec_id"), values.alias("vector"),
                              F.coalesce(query_ids, F.lit(False)).alias("is_query"))
-              .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+              .where(F.col("vec_id").isNotNull()
+                     & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                      & F.exists("vector", lambda x: x != 0)))
     sample = [r["vector"] for r in usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).collect()]
     lengths = [len(v) for v in sample]
