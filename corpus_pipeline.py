@@ -35,9 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources share the words 5 : 2 : 1."""
-    sized = materialize(docs.withColumn("size", mixing.word_count()), f"{new_work_dir(spark, 'mixing')}/sizes")
-    taken = mixing.mix(sized, weights=[5, 2, 1]).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    numbered = docs.withColumns({"size": mixing.word_count(), "row": F.monotonically_increasing_id()})
+    rows = materialize(numbered, f"{new_work_dir(spark, 'mixing')}/rows")
+    # The mix is decided on narrow rows; the texts move once, to meet their number of copies.
+    taken = mixing.mix(rows.select("row", "doc_id", "source", "size"), weights=[5, 2, 1]).where("copies > 0")
+    return (rows.join(taken.select("row", "copies"), "row")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
