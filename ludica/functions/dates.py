@@ -9,7 +9,7 @@ MONTHS = ("January", "February", "March", "April", "May", "June", "July", "Augus
           "October", "November", "December")
 
 # 'Posted November 5, 2011.' or, for posts of the current year when the feed was taken, 'Posted February 29.'
-POSTED = "^Posted (" + "|".join(MONTHS) + ") ([0-9]{1,2})(?:, ([0-9]{4}))?\\.$"
+POSTED = "^Posted (" + "|".join(MONTHS) + ") ([0-9]{1,2})(?:, ([0-9]{4}))?\\.\\z"
 
 # Catalog release dates, tried in this order; each must parse the whole text. Missing days are day 1.
 RELEASE_DATE_FORMATS = ("yyyy-MM-dd", "MMM d, yyyy", "d MMM, yyyy", "MMMM d, yyyy", "MMM yyyy",

@@ -15,6 +15,7 @@ element of its name, stray end tags are ignored), then six fields are read from
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -111,10 +112,7 @@ def _amount(element) -> float | None:
     if len(tokens) < 2:
         return None
     token = tokens[1].replace(".", "").replace(",", ".")
-    try:
-        return float(token) / 100
-    except ValueError:
-        return 0.0
+    return float(token) / 100 if re.fullmatch(r"[0-9]+(\.[0-9]+)?", token) else 0.0
 
 
 def page_fields(html_text) -> dict:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_AMOUNT = "([0-9]+(?:\\.[0-9]{2})?)"
+DECIMAL = r"\d+(?:\.\d+)?"
 
 
 def clean_price(text: Column) -> Column:
-    """A numeric text stays a number; 'Starting at $449.00' gives its first amount; other text gives 0."""
-    number = text.try_cast("double")
-    starting = F.regexp_extract(text, FIRST_AMOUNT, 1).try_cast("double")
-    return (F.when(number.isNotNull(), number)
-            .when(text.startswith("Starting"), F.coalesce(starting, F.lit(0.0)))
-            .otherwise(F.lit(0.0)))
+    """The value of a finite number, or the first amount in a text that begins with 'Starting'; otherwise 0."""
+    number = F.when(text.rlike(rf"^{DECIMAL}(?:E-?\d+)?\z"), text.try_cast("double"))
+    starting = F.when(text.startswith("Starting"), F.regexp_extract(text, DECIMAL, 0).try_cast("double"))
+    return F.coalesce(number, starting, F.lit(0.0))

@@ -1,29 +1,13 @@
-"""Join helpers with explicit size checks."""
+"""Layout of inputs for steps that run Python on the executors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest table (in rows) that a job broadcasts to every executor after counting it; narrow lookup rows
-# (an id and a few short fields) stay within tens of megabytes at this size.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join.
-
-    Use on inputs that are cheap to count (reference tables read from storage). Past the limit the join
-    shuffles both sides, and adaptive execution splits any partition that a hot key makes too large.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python-heavy step at least one input partition per core.
+    """Deal the rows out to all shuffle partitions, so that slow parsing runs on every core.
 
-    Large inputs already arrive in many splits and are left alone; a small input read as a single split
-    (one row group) is spread round-robin so the parser runs on every core instead of one.
+    The number of partitions comes from the session and not from the data, so no job runs to find it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -9,7 +9,6 @@ items.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -60,56 +59,19 @@ def _indexed(vocab: DataFrame, kind: str, name: str, idx_name: str) -> DataFrame
                                                       F.col("idx").cast("int").alias(idx_name))
 
 
-def item_owners(user_items: DataFrame) -> DataFrame:
-    """(item_id, owners): distinct library owners per item id, a prior for how widely an item is liked."""
-    return user_items.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("item_id")) \
-        .agg(F.count_distinct("user_id").alias("owners"))
-
-
-RATINGS_PER_BLOCK = 100_000
-
-
-def als_blocks(ratings: DataFrame) -> int:
-    """ALS blocks: about one per 100,000 ratings, at least 2, at most one per core."""
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, math.ceil(ratings.count() / RATINGS_PER_BLOCK)))
-
-
-def fit_factors(pairs: DataFrame, vocab: DataFrame, owners: DataFrame | None = None, rank: int = RANK,
-                seed: int = SEED, max_iter: int = 10, reg: float = 0.1, alpha: float = 40.0,
-                popularity_weight: float = 100.0, als_scale: float = 1e-7):
+def fit_factors(pairs: DataFrame, vocab: DataFrame, rank: int = RANK, seed: int = SEED, max_iter: int = 10,
+                reg: float = 0.01, alpha: float = 40.0, blocks: int = 10):
     """Fit user and item vectors on (user, item text) pairs; returns (user_factors, item_factors) by idx.
 
-    A biased factorisation in ``rank`` floats. The first ``rank - 2`` dimensions come from implicit
-    ALS; the last two are fixed priors, each 1 on the user side: ``popularity_weight * ln(1 + distinct
-    users who liked the text)`` and ``ln(1 + library owners of its item)``. Feedback here is sparse (most
-    users like one or two items), so the priors decide most of the ranking; ALS, scaled by
-    ``als_scale`` on the user side, orders items the priors cannot tell apart.
+    Implicit ALS over all ``rank`` dimensions; only the pairs influence the vectors. Start values depend on
+    ``blocks``, so it is a fixed parameter and vectors are the same on any cluster.
     """
     texts = _indexed(vocab, "item", "to_recommend", "i")
     ratings = pairs.join(_indexed(vocab, "user", "user_id", "u"), "user_id").join(texts, "to_recommend") \
         .groupBy("u", "i").agg(F.count(F.lit(1)).cast("float").alias("r"))
-    blocks = als_blocks(ratings)
-    als = ALS(rank=rank - 2, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
-              userCol="u", itemCol="i", ratingCol="r", nonnegative=False, numUserBlocks=blocks,
-              numItemBlocks=blocks)
-    model = als.fit(ratings)
-    popularity = ratings.groupBy("i").agg(F.count(F.lit(1)).alias("users"))
-    owned = pairs.select("to_recommend", "item_id").distinct().join(texts, "to_recommend")
-    if owners is not None:
-        owned = owned.join(owners, "item_id", "left")
-    else:
-        owned = owned.withColumn("owners", F.lit(0))
-    owned = owned.groupBy("i").agg(F.max(F.coalesce(F.col("owners"), F.lit(0))).alias("owners"))
-    priors = popularity.join(owned, "i", "left").select(
-        "i", F.array((F.lit(popularity_weight) * F.log1p(F.col("users"))).cast("float"),
-                     F.log1p(F.coalesce(F.col("owners"), F.lit(0))).cast("float")).alias("prior"))
-    items = model.itemFactors.join(priors, model.itemFactors.id == priors.i) \
-        .select("id", F.concat("features", "prior").alias("features"))
-    scaled = F.transform("features", lambda x: (x * F.lit(als_scale)).cast("float"))
-    users = model.userFactors.select("id", F.concat(scaled, F.array(F.lit(1.0).cast("float"),
-                                                                  F.lit(1.0).cast("float"))).alias("features"))
-    return users, items
+    model = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed, userCol="u",
+                itemCol="i", ratingCol="r", numUserBlocks=blocks, numItemBlocks=blocks).fit(ratings)
+    return model.userFactors, model.itemFactors
 
 
 def factor_table(user_f: DataFrame, item_f: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -120,10 +82,9 @@ def factor_table(user_f: DataFrame, item_f: DataFrame, vocab: DataFrame) -> Data
         "kind", F.col("value").alias("id"), "idx", F.col("features").alias("factors"))
 
 
-def train_user_factors(pairs: DataFrame, vocab: DataFrame, owners: DataFrame | None = None,
-                       **params) -> DataFrame:
+def train_user_factors(pairs: DataFrame, vocab: DataFrame, **params) -> DataFrame:
     """(kind, id, idx, factors): a 16-float vector per distinct user and per distinct item text."""
-    user_f, item_f = fit_factors(pairs, vocab, owners, **params)
+    user_f, item_f = fit_factors(pairs, vocab, **params)
     return factor_table(user_f, item_f, vocab)
 
 
@@ -178,8 +139,7 @@ def holdout_split(pairs: DataFrame):
     return train, held
 
 
-def top_k_accuracy(pairs: DataFrame, work_dir: str, owners: DataFrame | None = None,
-                   ks: tuple[int, ...] = ACCURACY_KS, **params) -> DataFrame:
+def top_k_accuracy(pairs: DataFrame, work_dir: str, ks: tuple[int, ...] = ACCURACY_KS, **params) -> DataFrame:
     """Held-out retrieval accuracy of user vectors at each k, next to a popularity baseline.
 
     Each held-out pair's item is ranked among all item texts seen in training by inner product with the
@@ -188,7 +148,7 @@ def top_k_accuracy(pairs: DataFrame, work_dir: str, owners: DataFrame | None = N
     """
     train, held = holdout_split(pairs)
     vocab = build_vocabularies(train, f"{work_dir}/vocab_layout")
-    factors = train_user_factors(train, vocab, owners, **params)
+    factors = train_user_factors(train, vocab, **params)
     items = _indexed(vocab, "item", "to_recommend", "cand")
     own = train.join(items, "to_recommend").groupBy("user_id").agg(F.collect_set("cand").alias("exclude"))
 

@@ -78,7 +78,7 @@ def lookup_similar_items(requests: DataFrame, docs: DataFrame, neighbours: DataF
     ids = docs.select(F.col("item_id").alias("_by_id"))
     titles = docs.groupBy(F.lower(strip_white_space(F.col("title"))).alias("_title_key")) \
         .agg(F.min("item_id").alias("_by_title"))
-    digits = F.when(F.col("_arg").rlike("^[0-9]+$"), F.col("_arg").try_cast("bigint"))
+    digits = F.when(F.col("_arg").rlike("^[0-9]+\\z"), F.col("_arg").try_cast("bigint"))
     resolved = asks.withColumn("_digits", digits) \
         .join(ids, F.col("_digits") == F.col("_by_id"), "left") \
         .join(titles, F.lower(F.col("_arg")) == F.col("_title_key"), "left") \

@@ -14,7 +14,7 @@ REVIEW_COLUMNS = ["line_no", "review_pos", "user_id", "item_id", "posted", "reco
 
 def digits_to_long(text):
     """A decimal digit string as a 64-bit integer; anything else (or an overflow) is null."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike("^[0-9]+\\z"), text.try_cast("bigint"))
 
 
 def parse_review_lines(parsed: DataFrame) -> DataFrame:

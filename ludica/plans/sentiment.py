@@ -13,7 +13,6 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, S
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludica.operators.joins import broadcast_if_small
 from ludica.functions.text import review_tokens
 
 KEY = ["line_no", "review_pos"]
@@ -67,7 +66,7 @@ def chunk_review_tokens(translated: DataFrame, size: int = CHUNK_SIZE) -> DataFr
 def _matched_token_scores(chunks: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per chunk with at least one lexicon token: matched count and summed class weights."""
     tokens = chunks.select(*KEY, "chunk_no", F.explode("tokens").alias("term"))
-    lex = broadcast_if_small(lexicon.select("term", "neg", "neu", "pos"))
+    lex = lexicon.select("term", "neg", "neu", "pos")
     return tokens.join(lex, "term").groupBy(*KEY, "chunk_no").agg(
         F.count(F.lit(1)).alias("matched"), F.sum("neg").alias("neg_sum"),
         F.sum("neu").alias("neu_sum"), F.sum("pos").alias("pos_sum"))
@@ -112,7 +111,7 @@ def label_reviews(reviews: DataFrame, translations: DataFrame, lexicon: DataFram
     exploded = translated.filter(~F.col("is_blank")) \
         .select(*KEY, F.posexplode(tokens).alias("pos_in_review", "term")) \
         .select(*KEY, (F.col("pos_in_review") / size).cast("int").alias("chunk_no"), "term")
-    lex = broadcast_if_small(lexicon.select("term", "neg", "neu", "pos"))
+    lex = lexicon.select("term", "neg", "neu", "pos")
     per_chunk = exploded.join(lex, "term").groupBy(*KEY, "chunk_no").agg(
         (F.sum("neg") / F.count(F.lit(1))).alias("neg"), (F.sum("neu") / F.count(F.lit(1))).alias("neu"),
         (F.sum("pos") / F.count(F.lit(1))).alias("pos"))

@@ -134,8 +134,7 @@ class StoreTables:
     def factors(self) -> DataFrame:
         """User and item vectors, written as two tables (user_factors, item_factors) and read as one."""
         if "factors" not in self._built:
-            fitted = collaborative.train_user_factors(self.pairs(), self.vocab(),
-                                                      collaborative.item_owners(self.user_items()))
+            fitted = collaborative.train_user_factors(self.pairs(), self.vocab())
             fitted = materialize(fitted, f"{self.work_dir}/fitted_factors")
             users = materialize(fitted.filter(F.col("kind") == "user"), f"{self.work_dir}/user_factors")
             items = materialize(fitted.filter(F.col("kind") == "item"), f"{self.work_dir}/item_factors")

@@ -25,7 +25,7 @@ def posted(text):
 
 
 def clean_text(text):
-    return re.sub(r"[^\w\s':)(]+", "", text)
+    return "".join(c for c in text if c.isalnum() or c.isspace() or c in "_':()")
 
 
 def reviews(feed_rows):
@@ -125,18 +125,12 @@ def _unescape(values):
     return [html.unescape(v) for v in values] if values is not None else None
 
 
-def _price(p):
-    if p is None:
-        return 0.0
-    if isinstance(p, float):
-        return p
-    try:
-        return float(p)
-    except ValueError:
-        pass
-    if p.startswith("Starting"):
-        m = re.search(r"([\d]+(?:\.\d{2})?)", p)
-        return float(m.group(1)) if m else 0.0
+def _price(text):
+    if isinstance(text, float):  # from a stored page
+        return text
+    amounts = re.findall("[0-9]+[.][0-9]+|[0-9]+", text or "")
+    if amounts and (text == amounts[0] or text.startswith("Starting")):
+        return float(amounts[0])
     return 0.0
 
 

@@ -39,6 +39,11 @@ def test_recommendation_laws(spark, pairs, work):
     vectors = factors.collect()
     assert all(len(r.factors) == 16 and all(abs(x) < float("inf") for x in r.factors) for r in vectors)
     assert {r.kind for r in vectors} == {"user", "item"} and len(vectors) == 12 + 5
+    users, items = ({r.id: r.factors for r in vectors if r.kind == kind} for kind in ("user", "item"))
+    for user, vector in users.items():  # everyone's own taste group ranks above the other one
+        score = {text: sum(a * b for a, b in zip(vector, v)) for text, v in items.items()}
+        own_group, other = ("Action", "RPG") if int(user[4:]) % 2 == 0 else ("RPG", "Action")
+        assert min(s for t, s in score.items() if own_group in t) > max(s for t, s in score.items() if other in t)
     asked = spark.createDataFrame([("user00",), ("stranger",)], "user_id string")
     recs = collaborative.recommend_for_users(pairs, factors, vocab, asked, k=5).collect()
     own = {(r.user_id, r.item_id) for r in pairs.collect()}
