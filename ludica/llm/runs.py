@@ -30,8 +30,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact token totals of all documents for every context limit."""
-    return token_lengths.length_histogram(
-        encoded_lengths(_table(spark, folder, "documents").select("text"), tokenizer_file("byte_bpe_50k.json")))
+    lengths = encoded_lengths(_table(spark, folder, "documents").select("text"), tokenizer_file("byte_bpe_50k.json"))
+    return token_lengths.length_histogram(materialize(lengths, f"{new_work_dir(spark, 'token_counts')}/lengths"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
