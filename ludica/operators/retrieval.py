@@ -1,8 +1,9 @@
 """Exact inner-product retrieval by blocks.
 
 Both sides are hashed into blocks of about ``block_rows`` vectors (one row per block holding its vectors).
-Every query block meets every candidate block of the same dimension through an equi-join on the candidate
-block number, and each block pair is scored with one NumPy matrix product inside an Arrow-batched task.
+Every query block meets every candidate block of the same dimension through an equi-join on both block
+numbers, so block pairs spread over all tasks even when one side has a single block. Each pair is scored with
+one NumPy matrix product inside an Arrow-batched task.
 Only ``k`` results per query and block pair leave the task, and the final top-``k`` per query is a
 group-limited window. No row-level pair table is ever built, and the largest single piece of work is one
 block pair, whatever the table sizes.
@@ -53,13 +54,17 @@ def _n_blocks(df: DataFrame, block_rows: int) -> int:
     return max(1, math.ceil(df.count() / block_rows))
 
 
+def _numbers(n_blocks: int):
+    """One row per block number, so that a block meets every block of the other side."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
 def _block_pairs(queries: DataFrame, candidates: DataFrame, q_id: str, c_id: str, vec_col: str,
                  q_extras: list[str], block_rows: int) -> DataFrame:
     nq, nc = _n_blocks(queries, block_rows), _n_blocks(candidates, block_rows)
-    left = _blocks(queries, q_id, vec_col, nq, q_extras, "q") \
-        .select("dim", "q", F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("c_block"))
-    right = _blocks(candidates, c_id, vec_col, nc, [], "c")
-    return left.join(right, ["dim", "c_block"]).select("q", "c")
+    left = _blocks(queries, q_id, vec_col, nq, q_extras, "q").withColumn("c_block", _numbers(nc))
+    right = _blocks(candidates, c_id, vec_col, nc, [], "c").withColumn("q_block", _numbers(nq))
+    return left.join(right, ["dim", "q_block", "c_block"]).select("q", "c")
 
 
 def _matrices(pair):
@@ -170,30 +175,29 @@ def rank_of_target(queries: DataFrame, candidates: DataFrame, q_id: str, c_id: s
     return queries.select(F.col(q_id).cast("long").alias("query_id")).join(counts, "query_id", "left")
 
 
-def _sparse_hits(k: int | None):
+def _sparse_hits(k: int | None, keyed: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out_q, out_c, out_s = [], [], []
             for _, pair in batch.iterrows():
-                q, c = pair["q"], pair["c"]
+                q, c = pair["q"], sorted(pair["c"], key=lambda row: row["id"])
                 vocab = {}
-                for side in (q, c):
-                    for row in side:
-                        for term in row["terms"]:
-                            vocab.setdefault(term, len(vocab))
-                qm, cm = np.zeros((len(q), len(vocab))), np.zeros((len(c), len(vocab)))
-                qk, ck = np.zeros((len(q), len(vocab))), np.zeros((len(c), len(vocab)))
-                for m, keys, side in ((qm, qk, q), (cm, ck, c)):
-                    for r, row in enumerate(side):
-                        cols = [vocab[t] for t in row["terms"]]
-                        m[r, cols] = row["weights"]
-                        keys[r, cols] = np.asarray(row["keys"], dtype=np.float64)
+                for row in (*q, *c):
+                    for term in row["terms"]:
+                        vocab.setdefault(term, len(vocab))
+
+                def products(values: str) -> np.ndarray:
+                    sides = []
+                    for side in (q, c):
+                        sides.append(np.zeros((len(side), len(vocab))))
+                        for r, row in enumerate(side):
+                            sides[-1][r, [vocab[t] for t in row["terms"]]] = row[values]
+                    return sides[0] @ sides[1].T
+
                 qid = np.array([r["id"] for r in q], dtype=np.int64)
                 cid = np.array([r["id"] for r in c], dtype=np.int64)
-                order = np.argsort(cid, kind="stable")
-                cid, cm, ck = cid[order], cm[order], ck[order]
-                candidate = ((qk @ ck.T) > 0) & (qid[:, None] != cid[None, :])
-                scores = qm @ cm.T
+                scores = products("weights")
+                candidate = ((products("keys") if keyed else scores) > 0) & (qid[:, None] != cid[None, :])
                 if k is None:
                     rows, cols = np.nonzero(candidate)
                 else:
@@ -209,9 +213,10 @@ def _sparse_hits(k: int | None):
 
 def sparse_pair_scores(weights: DataFrame, k: int | None, id_col: str = "item_id", term_col: str = "term",
                        weight_col: str = "weight", key_col: str | None = None,
-                       block_rows: int = 1024) -> DataFrame:
-    """Inner products of sparse weight vectors between documents that share a key term.
+                       queries: DataFrame | None = None, block_rows: int = 1024) -> DataFrame:
+    """Inner products of sparse vectors of positive weights between documents that share a key term.
 
+    With ``queries`` (a column ``id_col``), only those documents are compared with all others.
     A pair of different documents is scored when they share at least one term flagged in ``key_col``
     (every term when ``key_col`` is None); its score is the sum over all shared terms. With ``k`` set,
     each document keeps its ``k`` best partners (score rounded to 6 places, ties to the smaller id) and a
@@ -225,13 +230,18 @@ def sparse_pair_scores(weights: DataFrame, k: int | None, id_col: str = "item_id
         F.sort_array(F.collect_list(F.struct(term_col, weight_col, "_key"))).alias("tw")).select(
         F.col(id_col).alias("id"), F.col(f"tw.{term_col}").alias("terms"),
         F.col(f"tw.{weight_col}").alias("weights"), F.col("tw._key").alias("keys"))
-    n = _n_blocks(docs, block_rows)
-    block = F.pmod(F.xxhash64(F.col("id")), F.lit(n)).cast("int")
-    rows = F.struct("id", "terms", "weights", "keys")
-    blocks = docs.groupBy(block.alias("block")).agg(F.collect_list(rows).alias("rows"))
-    left = blocks.select(F.col("rows").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("c_block"))
-    right = blocks.select(F.col("block").alias("c_block"), F.col("rows").alias("c"))
-    hits = left.join(right, "c_block").select("q", "c").mapInPandas(_sparse_hits(k), _HITS)
+    asked = docs if queries is None else docs.join(queries.select(F.col(id_col).alias("id")), "id", "left_semi")
+    nc = _n_blocks(docs, block_rows)
+    nq = nc if queries is None else _n_blocks(asked, block_rows)
+
+    def blocks(side: DataFrame, n: int, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(F.col("id")), F.lit(n)).cast("int")
+        return side.groupBy(block.alias(f"{name}_block")).agg(
+            F.collect_list(F.struct("id", "terms", "weights", "keys")).alias(name))
+
+    pairs = blocks(asked, nq, "q").withColumn("c_block", _numbers(nc)).join(
+        blocks(docs, nc, "c").withColumn("q_block", _numbers(nq)), ["q_block", "c_block"])
+    hits = pairs.select("q", "c").mapInPandas(_sparse_hits(k, key_col is not None), _HITS)
     if k is None:
         return hits.select(F.col("query_id").alias("item_id"), "neighbor_id", "score")
     order = [F.desc(F.round("score", 6)), F.asc("neighbor_id")]

@@ -1,10 +1,10 @@
 """A games table that remembers which gaps are still waiting for a store page, and merges new pages in.
 
-The table is partitioned into buckets of item ids. Each row carries ``pending``: the fields that had gaps
-and found no stored page when the row was built. A merge parses only the new pages of pending rows, fills
-only pending fields (a known value never changes, and a price that defaulted to 0 is replaced by the
-page's), and rewrites only the buckets that hold changed rows. Merging the same pages twice changes
-nothing, because filled rows are no longer pending.
+Each row carries ``pending``: the fields that had gaps and found no stored page when the row was built. A merge
+parses only the new pages of pending rows, fills only pending fields (a known value never changes, and a price
+that defaulted to 0 is replaced by the page's), and adds the filled rows to the table, where they take the place
+of their pending versions. Nothing is rewritten: a merge that stops half-way has filled some of the rows, and the
+next one fills the others. Merging the same pages twice changes nothing, because filled rows are not pending.
 """
 
 from __future__ import annotations
@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 from ludica.functions.dates import parse_release_date
 from ludica.functions.labels import unescape_list
 from ludica.plans import catalog
-from ludica.sources.storage import write_table
+from ludica.sources.storage import materialize, write_table
 
-BUCKETS = 16
-STORED_COLUMNS = [*catalog.GAME_COLUMNS, "pending", "bucket"]
+STORED_COLUMNS = [*catalog.GAME_COLUMNS, "pending"]
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.col("id"), F.lit(buckets)).cast("int")
-
-
-def build_games_table(feed: DataFrame, pages: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def build_games_table(feed: DataFrame, pages: DataFrame, path: str) -> None:
     """Clean the catalog with the pages stored so far and write it, noting the gaps still pending."""
     rows = catalog.catalog_rows(feed)
     attributes = catalog.pages_for(rows, pages)
@@ -36,17 +31,24 @@ def build_games_table(feed: DataFrame, pages: DataFrame, path: str, buckets: int
     games = catalog.finish_games(filled).join(pending, "id").withColumn(
         "pending", F.when(F.col("_has_page").isNull(), F.col("_missing"))
         .otherwise(F.array().cast("array<string>")))
-    write_table(games.withColumn("bucket", _bucket(buckets)).select(*STORED_COLUMNS), path, ["bucket"])
+    write_table(games.select(*STORED_COLUMNS), path)
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Complete rows of the table, and pending ones that no complete row has replaced."""
+    table = spark.read.parquet(path)
+    complete = table.where(F.size("pending") == 0)
+    return complete, table.where(F.size("pending") > 0).join(complete.select("id"), "id", "left_anti")
 
 
 def read_games_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*catalog.GAME_COLUMNS)
+    complete, waiting = _versions(spark, path)
+    return complete.unionByName(waiting).select(*catalog.GAME_COLUMNS)
 
 
 def merge_page_backfill(spark: SparkSession, path: str, pages: DataFrame, staging_path: str) -> int:
     """Fill pending fields of the table at ``path`` from ``pages``; returns the number of rows changed."""
-    table = spark.read.parquet(path)
-    waiting = table.filter(F.size("pending") > 0)
+    _, waiting = _versions(spark, path)
     new_pages = pages.join(waiting.select("url").distinct(), "url", "left_semi")
     found = catalog.extract_page_attributes(new_pages)
     page = found.select("url", *[F.col(c).alias(f"page_{c}") for c in catalog.BACKFILL_FIELDS])
@@ -55,21 +57,12 @@ def merge_page_backfill(spark: SparkSession, path: str, pages: DataFrame, stagin
     def fill(c: str, value):
         return F.when(F.array_contains("pending", c), value).otherwise(F.col(c)).alias(c)
 
-    updated = joined.select(
+    updated = materialize(joined.select(
         "id", fill("title", F.col("page_title")), "url",
         fill("genres", unescape_list(F.col("page_genres"))), fill("tags", unescape_list(F.col("page_tags"))),
         fill("price", F.coalesce(F.col("page_price"), F.lit(0.0))),
         fill("release_date", parse_release_date(F.col("page_release_date"))),
         fill("developer", F.col("page_developer")),
-        F.array().cast("array<string>").alias("pending"), "bucket")
-    write_table(updated, staging_path)
-    updated = spark.read.parquet(staging_path)
-    touched = [r.bucket for r in updated.select("bucket").distinct().collect()]  # at most ``buckets`` values
-    if not touched:
-        return 0
-    kept = table.filter(F.col("bucket").isin(touched)).join(updated.select("id"), "id", "left_anti")
-    rewritten = kept.select(*STORED_COLUMNS).unionByName(updated.select(*STORED_COLUMNS))
-    write_table(rewritten, f"{staging_path}_buckets")
-    spark.read.parquet(f"{staging_path}_buckets").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        F.array().cast("array<string>").alias("pending")).select(*STORED_COLUMNS), staging_path)
+    write_table(updated, path, mode="append")
     return updated.count()

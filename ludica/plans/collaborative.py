@@ -89,17 +89,19 @@ def train_user_factors(pairs: DataFrame, vocab: DataFrame, **params) -> DataFram
 
 
 def recommend_for_users(pairs: DataFrame, factors: DataFrame, vocab: DataFrame, requested_users: DataFrame,
-                        k: int = 5) -> DataFrame:
+                        k: int = 5, only_requested: bool = False) -> DataFrame:
     """Up to ``k`` distinct items per user; users without a vector get the ``k`` most popular items.
 
-    Users: every user of ``pairs`` plus ``requested_users`` (column user_id). An item scores as the inner
-    product of the user's vector with its text's vector; the user's own liked texts are excluded.
+    Users: ``requested_users`` (column user_id) and, unless ``only_requested``, every user of ``pairs``. An item
+    scores as the inner product of the user's vector with its text's vector; the user's own liked texts are excluded.
     ``factors`` is the output of ``train_user_factors`` for the same ``vocab``.
     """
     items = _indexed(vocab, "item", "to_recommend", "cand")
     texts = factors.filter(F.col("kind") == "item").select(F.col("idx").cast("long").alias("cand"), "factors")
     users = factors.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"),
                                                            F.col("idx").cast("long").alias("qid"), "factors")
+    if only_requested:
+        users = users.join(requested_users, "user_id", "left_semi")
     own = pairs.join(items, "to_recommend").groupBy("user_id").agg(F.collect_set("cand").alias("exclude"))
     queries = users.join(own, "user_id", "left").select("qid", "factors", "exclude")
     hits = dot_product_top_k(queries, texts, k, q_id="qid", c_id="cand", vec_col="factors",
@@ -113,8 +115,10 @@ def recommend_for_users(pairs: DataFrame, factors: DataFrame, vocab: DataFrame,
     titles = pairs.groupBy("item_id").agg(F.min("title").alias("title"))
     known = ranked.join(titles, "item_id").select("user_id", "rank", "item_id", "title",
                                                   F.lit(True).alias("known"))
-    everyone = pairs.select("user_id").unionByName(requested_users.select("user_id")).distinct()
-    unknown = everyone.join(users.select("user_id"), "user_id", "left_anti")
+    everyone = requested_users.select("user_id")
+    if not only_requested:
+        everyone = everyone.unionByName(pairs.select("user_id"))
+    unknown = everyone.distinct().join(users.select("user_id"), "user_id", "left_anti")
     # The fallback list has at most k rows; it is attached to every unknown user as a scalar array.
     popular = popular_items(pairs, k).select(F.sort_array(F.collect_list(F.struct(
         "rank", "item_id", "title"))).alias("items")).scalar()

@@ -72,20 +72,24 @@ def lookup_sentiment(requests: DataFrame, by_year: DataFrame) -> DataFrame:
     return joined.select("request_id", F.col("counts").isNotNull().alias("found"), "counts")
 
 
-def lookup_similar_items(requests: DataFrame, docs: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """ItemRecommendation: the item named by id (when all digits and known) or title, and its neighbours."""
+def requested_items(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """The item that each ItemRecommendation request names by id (when all digits and known) or title."""
     asks = _requests(requests, "ItemRecommendation").withColumn("_arg", strip_white_space(F.col("arg")))
     ids = docs.select(F.col("item_id").alias("_by_id"))
     titles = docs.groupBy(F.lower(strip_white_space(F.col("title"))).alias("_title_key")) \
         .agg(F.min("item_id").alias("_by_title"))
     digits = F.when(F.col("_arg").rlike("^[0-9]+\\z"), F.col("_arg").try_cast("bigint"))
-    resolved = asks.withColumn("_digits", digits) \
+    return asks.withColumn("_digits", digits) \
         .join(ids, F.col("_digits") == F.col("_by_id"), "left") \
         .join(titles, F.lower(F.col("_arg")) == F.col("_title_key"), "left") \
         .select("request_id", F.coalesce("_by_id", "_by_title").alias("item_id"))
-    names = docs.select(F.col("item_id").alias("neighbor_id"), strip_white_space(F.col("title")).alias("title"))
+
+
+def lookup_similar_items(requests: DataFrame, docs: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """ItemRecommendation: the neighbours of the item asked for."""
+    names =docs.select(F.col("item_id").alias("neighbor_id"), strip_white_space(F.col("title")).alias("title"))
     found = neighbours.join(names, "neighbor_id", "left").select("item_id", "rank", "neighbor_id", "title")
-    joined = resolved.join(found, "item_id", "left")
+    joined = requested_items(requests, docs).join(found, "item_id", "left")
     return joined.select("request_id", F.col("item_id").isNotNull().alias("found"), "rank", "neighbor_id",
                          "title")
 

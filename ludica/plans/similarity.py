@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.operators.retrieval import sparse_pair_scores
-from ludica.operators.topk import top_k_per_group
 
 WORD_RUN = "[\\p{L}\\p{N}_]{2,}"
 NEIGHBOURS = 5
-SCORE_DIGITS = 6
 
 
 def item_documents(interactions: DataFrame) -> DataFrame:
@@ -60,15 +58,9 @@ def item_cosine_pairs(weights: DataFrame) -> DataFrame:
     return sparse_pair_scores(weights, None)
 
 
-def top_neighbours(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Up to ``k`` neighbours per item by score rounded to 6 places, ties by smaller neighbor_id."""
-    order = [F.desc(F.round("score", SCORE_DIGITS)), F.asc("neighbor_id")]
-    return top_k_per_group(pairs, ["item_id"], order, k).select("item_id", "neighbor_id", "score", "rank")
-
-
-def build_item_similarity(weights: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` most similar other documents of every document (exact)."""
-    return sparse_pair_scores(weights, k)
+def build_item_similarity(weights: DataFrame, k: int = NEIGHBOURS, items: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most similar other documents (exact) of every document, or only of those in ``items``."""
+    return sparse_pair_scores(weights, k, queries=items)
 
 
 def approx_similar_items(weights: DataFrame, max_df: float = 0.1, k: int = NEIGHBOURS,

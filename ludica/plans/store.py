@@ -51,10 +51,12 @@ class StoreTables:
     def rejected_review_lines(self) -> DataFrame:
         return reviews.rejected_review_lines(self.parsed_review_lines())
 
+    def cleaned_reviews(self) -> DataFrame:
+        """Cleaned reviews still carrying the raw text; lazy, for jobs that write them themselves."""
+        return reviews.type_reviews(reviews.dedupe_reviews(reviews.review_rows(self.review_records())))
+
     def review_rows(self) -> DataFrame:
-        """Cleaned reviews still carrying the raw text."""
-        return self._once("review_rows", lambda: reviews.type_reviews(
-            reviews.dedupe_reviews(reviews.review_rows(self.review_records()))))
+        return self._once("review_rows", self.cleaned_reviews)
 
     def reviews(self) -> DataFrame:
         return self.review_rows().select(*reviews.REVIEW_COLUMNS)
@@ -146,6 +148,17 @@ class StoreTables:
             self.pairs(), self.factors(), self.vocab(), lookups.requested_users(self.feeds.api_requests())))
 
     # Lookups --------------------------------------------------------------------------------------------
+    def requested_recommendations(self) -> DataFrame:
+        """Recommendations for the users in the request log only."""
+        return self._once("requested_recommendations", lambda: collaborative.recommend_for_users(
+            self.pairs(), self.factors(), self.vocab(), lookups.requested_users(self.feeds.api_requests()),
+            only_requested=True))
+
+    def requested_neighbors(self) -> DataFrame:
+        """Neighbours of the items in the request log only."""
+        return self._once("requested_neighbors", lambda: similarity.build_item_similarity(
+            self.tfidf(), items=lookups.requested_items(self.feeds.api_requests(), self.item_docs())))
+
     def answers(self) -> dict[str, DataFrame]:
         req = self.feeds.api_requests()
         year_ranking = lookups.lookup_year_ranking(req, self.top_recommended(), self.top_not_recommended())
@@ -155,6 +168,6 @@ class StoreTables:
             "UsersRecommend": year_ranking.filter(F.col("endpoint") == "UsersRecommend"),
             "UsersNotRecommend": year_ranking.filter(F.col("endpoint") == "UsersNotRecommend"),
             "SentimentAnalysis": lookups.lookup_sentiment(req, self.sentiment_by_year()),
-            "UserRecommendation": lookups.lookup_user_recommendations(req, self.recommendations()),
-            "ItemRecommendation": lookups.lookup_similar_items(req, self.item_docs(), self.item_neighbors()),
+            "UserRecommendation": lookups.lookup_user_recommendations(req, self.requested_recommendations()),
+            "ItemRecommendation": lookups.lookup_similar_items(req, self.item_docs(), self.requested_neighbors()),
         }

@@ -41,7 +41,7 @@ def clean_reviews(spark, folder):
     t = _tables(spark, folder, "clean_reviews")
     t.share_parsed_lines()
     _written(t, "quarantine", t.rejected_review_lines())
-    return _written(t, "reviews", t.reviews())
+    return _written(t, "reviews", t.cleaned_reviews().select(*reviews.REVIEW_COLUMNS))
 
 
 def clean_user_items(spark, folder):
@@ -329,12 +329,12 @@ def lookup_sentiment(spark, folder):
 
 def lookup_similar_items(spark, folder):
     t = _tables(spark, folder, "lookup_similar_items")
-    return lookups.lookup_similar_items(t.feeds.api_requests(), t.item_docs(), t.item_neighbors())
+    return lookups.lookup_similar_items(t.feeds.api_requests(), t.item_docs(), t.requested_neighbors())
 
 
 def lookup_user_recommendations(spark, folder):
     t = _tables(spark, folder, "lookup_user_recommendations")
-    return lookups.lookup_user_recommendations(t.feeds.api_requests(), t.recommendations())
+    return lookups.lookup_user_recommendations(t.feeds.api_requests(), t.requested_recommendations())
 
 
 def answer_api_requests(spark, folder):

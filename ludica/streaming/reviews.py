@@ -1,13 +1,12 @@
 """Review lines cleaned, deduplicated, labelled and counted continuously.
 
-Each micro-batch of landed feed lines is parsed; rejected lines go to the quarantine under the batch's id
-(a replayed batch overwrites its own partition, so each line is quarantined exactly once). Accepted reviews
-are labelled and merged into a reviews state table partitioned into hash buckets of the copy key
-(user_id, raw item id, raw text): only the buckets a batch touches are read, merged by the copy rule
-(the lowest line_no, then list position, wins, whatever the arrival order) and rewritten. Sentiment counts
-are kept per bucket and recomputed from the merged buckets, so they are a pure function of the state and a
-replayed batch cannot count a review twice. Every step is idempotent, which, with the source offsets in the
-checkpoint, makes the tables converge to the batch result after any number of stops and restarts.
+A micro-batch of landed feed lines never changes what earlier batches wrote. Its rejected lines, its labelled
+reviews and the counts as they stand after it go to partitions of their own. A batch that was stopped half-way
+runs again and replaces those partitions only, so no stop loses or doubles a review.
+
+Copies of a review may arrive in different batches. Readers keep the one with the lowest line and list position,
+whatever the order of arrival. Now and then the reviews so far are merged into one table without copies, which
+readers then use instead of the batches in it.
 """
 
 from __future__ import annotations
@@ -20,10 +19,13 @@ from ludica.plans import reviews as review_plans
 from ludica.plans import sentiment
 from ludica.sources.feeds import REVIEW_FEED
 from ludica.sources.literal import parse_review_feed
+from ludica.sources.storage import materialize, write_table
 
 COPY_KEY = ["user_id", "raw_item_id", "raw_review"]
-STATE_COLUMNS = ["line_no", "review_pos", "user_id", "raw_item_id", "raw_posted", "recommend", "raw_review",
-                 "sentiment", "bucket"]
+# What else a review carries; the first two decide which copy stays.
+DETAILS = ["line_no", "review_pos", "raw_posted", "recommend", "posted", "sentiment"]
+REVIEWS = ("user_id string, raw_item_id string, raw_review string, line_no bigint, review_pos int, "
+           "raw_posted string, recommend boolean, posted date, sentiment int")
 
 
 class ReviewStreamTables:
@@ -31,102 +33,107 @@ class ReviewStreamTables:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.state = f"{self.root}/reviews_state"
+        self.reviews = f"{self.root}/reviews"
+        self.merged = f"{self.root}/merged_reviews"
         self.quarantine = f"{self.root}/quarantine"
-        self.counts = f"{self.root}/sentiment_counts_by_bucket"
-        self.staging = f"{self.root}/_staging"
+        self.counts = f"{self.root}/sentiment_counts"
+        self.lines = f"{self.root}/parsed_lines"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _newest(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Highest batch number (below ``before``) that has a completely written partition in ``path``."""
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    found = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(written) or []
+    numbers = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
+    return max((n for n in numbers if before is None or n < before), default=None)
 
 
-def _labelled_rows(rows: DataFrame, translations: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Raw review rows with their sentiment label (computed from the raw text, as in batch)."""
-    typed = review_plans.type_reviews(rows)
-    labels = sentiment.label_reviews(typed, translations, lexicon).select("line_no", "review_pos", "sentiment")
-    return rows.join(labels, ["line_no", "review_pos"])
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """The copy with the lowest line and list position of each review."""
+    return rows.groupBy(*COPY_KEY).agg(F.min(F.struct(*DETAILS)).alias("first")).select(*COPY_KEY, "first.*")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, tables: ReviewStreamTables, translations: DataFrame,
-                lexicon: DataFrame, buckets: int) -> None:
-    """Apply one micro-batch of feed lines to the quarantine, the reviews state and the counts."""
-    spark = batch.sparkSession
-    staged_lines = f"{tables.staging}/lines/batch={batch_id}"
-    parse_review_feed(batch).write.mode("overwrite").parquet(staged_lines)
-    parsed = spark.read.parquet(staged_lines)
+def _reviews_before(spark: SparkSession, tables: ReviewStreamTables, batch_id: int | None = None) -> DataFrame:
+    """Reviews of all batches (before ``batch_id``); copies may be among them."""
+    merged = _newest(spark, tables.merged, batch_id)
+    batches = spark.read.schema(f"{REVIEWS}, batch bigint").parquet(tables.reviews)
+    if batch_id is not None:
+        batches = batches.where(F.col("batch") < batch_id)
+    if merged is None:
+        return batches.drop("batch")
+    return batches.where(F.col("batch") > merged).drop("batch").unionByName(
+        spark.read.schema(REVIEWS).parquet(f"{tables.merged}/batch={merged}"))
 
-    review_plans.rejected_review_lines(parsed).withColumn("batch", F.lit(batch_id)) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
-        .parquet(tables.quarantine)
 
+def _write_reviews(parsed: DataFrame, path: str, translations: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Write the reviews of parsed lines with their date and sentiment label."""
     rows = review_plans.review_rows(review_plans.parse_review_lines(parsed))
-    bucket = F.pmod(F.xxhash64(*COPY_KEY), F.lit(buckets)).cast("int")
-    staged_new = f"{tables.staging}/new/batch={batch_id}"
-    _labelled_rows(rows, translations, lexicon).withColumn("bucket", bucket).select(*STATE_COLUMNS) \
-        .write.mode("overwrite").parquet(staged_new)
-    new = spark.read.parquet(staged_new)
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most ``buckets`` values
-    if not touched:
-        return
-    candidates = new
-    if _exists(spark, tables.state):
-        existing = spark.read.parquet(tables.state).filter(F.col("bucket").isin(touched)).select(*STATE_COLUMNS)
-        candidates = existing.unionByName(new)
-    first = F.min(F.struct("line_no", "review_pos", "raw_posted", "recommend", "sentiment")).alias("first")
-    merged = candidates.groupBy("bucket", *COPY_KEY).agg(first).select(
-        F.col("first.line_no").alias("line_no"), F.col("first.review_pos").alias("review_pos"), "user_id",
-        "raw_item_id", F.col("first.raw_posted").alias("raw_posted"), F.col("first.recommend").alias("recommend"),
-        "raw_review", F.col("first.sentiment").alias("sentiment"), "bucket")
-    staged_state = f"{tables.staging}/state/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staged_state)
-    merged = spark.read.parquet(staged_state)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-        .parquet(tables.state)
-
-    posted = review_plans.type_reviews(merged.drop("sentiment", "bucket")).select("line_no", "review_pos",
-                                                                                 "posted")
-    counts = merged.join(posted, ["line_no", "review_pos"]).filter(F.col("posted").isNotNull()) \
-        .groupBy("bucket", F.year("posted").alias("year"), "sentiment").agg(F.count(F.lit(1)).alias("count"))
-    # Buckets whose reviews all lack a date still need their old counts replaced by nothing.
-    empty = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    counts.unionByName(empty.select("bucket", F.lit(None).cast("int").alias("year"),
-                                    F.lit(None).cast("int").alias("sentiment"),
-                                    F.lit(None).cast("bigint").alias("count"))) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-        .parquet(tables.counts)
+    labels = sentiment.label_reviews(review_plans.type_reviews(rows), translations, lexicon)
+    labelled = rows.join(labels.select("line_no", "review_pos", "posted", "sentiment"), ["line_no", "review_pos"])
+    return materialize(_first_copies(labelled), path)
+
+
+def _write_counts(new: DataFrame, batch_id: int, tables: ReviewStreamTables) -> None:
+    """Write the counts after this batch: the last ones, plus reviews that are new or replace a kept copy.
+
+    Earlier reviews are only scanned for copies of the new ones.
+    """
+    spark = new.sparkSession
+    key = F.xxhash64(*COPY_KEY)
+    earlier = _reviews_before(spark, tables, batch_id).withColumn("key", key).join(
+        new.select(key.alias("key")).distinct(), "key", "left_semi").drop("key")
+    changes = _first_copies(earlier.unionByName(new)).withColumn("n", F.lit(1)).unionByName(
+        _first_copies(earlier).withColumn("n", F.lit(-1))).where("posted is not null")
+    counts = changes.select(F.year("posted").alias("year"), "sentiment", F.col("n").cast("bigint").alias("count"))
+    last = _newest(spark, tables.counts, batch_id)
+    if last is not None:
+        counts = counts.unionByName(spark.read.parquet(f"{tables.counts}/batch={last}"))
+    write_table(counts.groupBy("year", "sentiment").agg(F.sum("count").alias("count")).where("count > 0"),
+                f"{tables.counts}/batch={batch_id}")
+
+
+def merge_batch(batch: DataFrame, batch_id: int, tables: ReviewStreamTables, translations: DataFrame,
+                lexicon: DataFrame, merge_every: int) -> None:
+    """Add one micro-batch of feed lines to the quarantine, the reviews and the counts."""
+    spark = batch.sparkSession
+    parsed = materialize(parse_review_feed(batch), f"{tables.lines}/batch={batch_id}")
+    write_table(review_plans.rejected_review_lines(parsed), f"{tables.quarantine}/batch={batch_id}")
+    new = _write_reviews(parsed, f"{tables.reviews}/batch={batch_id}", translations, lexicon)
+    _write_counts(new, batch_id, tables)
+    if batch_id and batch_id % merge_every == 0 and _newest(spark, tables.merged) != batch_id - 1:
+        write_table(_first_copies(_reviews_before(spark, tables, batch_id)), f"{tables.merged}/batch={batch_id - 1}")
 
 
 def start_review_stream(spark: SparkSession, landing_dir: str, root: str, translations: DataFrame,
-                        lexicon: DataFrame, buckets: int = 16, files_per_batch: int | None = None,
+                        lexicon: DataFrame, merge_every: int = 100, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Stream feed files from ``landing_dir`` into the review tables under ``root``."""
+    """Stream feed files from ``landing_dir`` into the review tables under ``root``.
+
+    Every ``merge_every`` batches, the reviews so far are merged into one table for faster reading.
+    """
     tables = ReviewStreamTables(root)
     reader = spark.readStream.schema(REVIEW_FEED)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_dir).select("line_no", "line")
     writer = lines.writeStream.option("checkpointLocation", tables.checkpoint).foreachBatch(
-        lambda batch, batch_id: merge_batch(batch, batch_id, tables, translations, lexicon, buckets))
+        lambda batch, batch_id: merge_batch(batch, batch_id, tables, translations, lexicon, merge_every))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def streamed_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The reviews table as the stream has built it (same rows and columns as the batch cleaning)."""
-    state = spark.read.parquet(ReviewStreamTables(root).state)
-    return review_plans.type_reviews(state.drop("sentiment", "bucket")).select(*review_plans.REVIEW_COLUMNS)
+    rows = _first_copies(_reviews_before(spark, ReviewStreamTables(root)))
+    return review_plans.type_reviews(rows).select(*review_plans.REVIEW_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(ReviewStreamTables(root).quarantine).select("line_no", "line")
+    return spark.read.schema("line_no bigint, line string").parquet(ReviewStreamTables(root).quarantine)
 
 
 def streamed_sentiment_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Review counts per (posted year, sentiment) summed over the per-bucket counts."""
-    counts = spark.read.parquet(ReviewStreamTables(root).counts).filter(F.col("count").isNotNull())
-    return counts.groupBy("year", "sentiment").agg(F.sum("count").alias("count"))
+    """Review counts per (posted year, sentiment) after the last finished batch."""
+    counts = ReviewStreamTables(root).counts
+    return spark.read.parquet(f"{counts}/batch={_newest(spark, counts)}")

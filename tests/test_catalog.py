@@ -68,7 +68,7 @@ def test_backfill_merge_equals_full_build_and_is_idempotent(spark, work):
                   ("https://shop.example/app/3/Three/", PAGE_THREE)]
     feed, pages = games_of(spark, full_pages)
     early = pages.filter(F.col("url").contains("/3/"))
-    build_games_table(feed, early, f"{work}/games", buckets=2)
+    build_games_table(feed, early, f"{work}/games")
     before = {r.id: r for r in read_games_table(spark, f"{work}/games").collect()}
     assert before[2].price == 0.0 and before[3].developer == "Dev3"
     assert merge_page_backfill(spark, f"{work}/games", pages, f"{work}/s1") == 1

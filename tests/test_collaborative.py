@@ -46,6 +46,8 @@ def test_recommendation_laws(spark, pairs, work):
         assert min(s for t, s in score.items() if own_group in t) > max(s for t, s in score.items() if other in t)
     asked = spark.createDataFrame([("user00",), ("stranger",)], "user_id string")
     recs = collaborative.recommend_for_users(pairs, factors, vocab, asked, k=5).collect()
+    only_asked = collaborative.recommend_for_users(pairs, factors, vocab, asked, k=5, only_requested=True).collect()
+    assert sorted(only_asked) == sorted(r for r in recs if r.user_id in ("user00", "stranger"))
     own = {(r.user_id, r.item_id) for r in pairs.collect()}
     by_user = {}
     for r in recs:

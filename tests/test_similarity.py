@@ -59,14 +59,23 @@ def test_cosine_pairs_symmetric_and_bounded(spark, docs):
     assert (4, 1) not in pairs and all(6 not in p for p in pairs)
 
 
-def test_neighbours_rank_and_approximation_law(spark, docs):
+def test_neighbours_of_some_items_equal_those_of_all(spark, docs):
     weights = similarity.tfidf_weights(docs)
-    exact = {(r.item_id, r.rank): (r.neighbor_id, r.score) for r in
-             similarity.build_item_similarity(weights, k=2).collect()}
-    assert exact[(1, 1)][0] == 3
-    approx = {(r.item_id, r.rank): (r.neighbor_id, r.score) for r in
-              similarity.approx_similar_items(weights, max_df=0.34, k=2, n_docs=6).collect()}
-    exact_scores = {(a, n): s for (a, _), (n, s) in exact.items()}
-    for (a, _), (n, s) in approx.items():
-        if (a, n) in exact_scores:
-            assert s == pytest.approx(exact_scores[(a, n)], rel=1e-9)
+    everyone = similarity.build_item_similarity(weights, k=2).collect()
+    assert {r.rank: r.neighbor_id for r in everyone if r.item_id == 1}[1] == 3
+    asked = spark.createDataFrame([(1,), (5,), (5,), (99,), (None,)], "item_id bigint")
+    some = similarity.build_item_similarity(weights, k=2, items=asked).collect()
+    assert {(r.item_id, r.rank, r.neighbor_id) for r in some} == {
+        (r.item_id, r.rank, r.neighbor_id) for r in everyone if r.item_id in (1, 5)} and len(some) == 4
+
+
+def test_candidates_share_an_uncommon_term_and_get_their_whole_score(spark, docs):
+    got = {(r.item_id, r.neighbor_id): r.score for r in similarity.approx_similar_items(
+        similarity.tfidf_weights(docs), max_df=0.34, k=10, n_docs=6).collect()}
+    w = brute_force_weights(DOCS)
+    holders = {t: {i for i, u in w if u == t} for _, t in w}
+    expected = {(a, b) for ids in holders.values() if len(ids) <= 2 for a in ids for b in ids if a != b}
+    # Items 1 and 2 share nothing but "action", which three items have.
+    assert got.keys() == expected and (1, 2) not in got and (2, 5) in got
+    for (a, b), score in got.items():
+        assert score == pytest.approx(sum(v * w.get((b, t), 0.0) for (i, t), v in w.items() if i == a))

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ludica.plans.library import clean_user_items
 from ludica.plans import reviews as review_plans
 from ludica.plans import reports, sentiment
@@ -32,7 +35,7 @@ def test_user_items_stream_resumes_without_loss(spark, work):
 FEED = "line_no bigint, received_at timestamp, line string"
 
 
-def test_review_stream_converges_to_batch(spark, work):
+def test_review_stream_converges_to_batch(spark, work, monkeypatch):
     import datetime
     t = datetime.datetime(2017, 1, 1)
     # Made-up feed lines: a copy that arrives late with a lower line number, a bad line, a blank review.
@@ -45,10 +48,14 @@ def test_review_stream_converges_to_batch(spark, work):
     translations = spark.createDataFrame([], "lang string, text_sha2 string, text_en string")
     landing = f"{work}/landing"
     land(spark, early, FEED, f"{landing}/a")
-    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, buckets=4).awaitTermination()
+    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, merge_every=1).awaitTermination()
     land(spark, late, FEED, f"{landing}/b")
-    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, buckets=4).awaitTermination()
-    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, buckets=4).awaitTermination()
+    with monkeypatch.context() as stop:  # after the batch's reviews are written, before its counts are
+        stop.delattr(review_stream, "_write_counts")
+        with pytest.raises(StreamingQueryException):
+            review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon).awaitTermination()
+    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, merge_every=1).awaitTermination()
+    review_stream.start_review_stream(spark, f"{landing}/*", work, translations, lexicon, merge_every=1).awaitTermination()
 
     feed = spark.createDataFrame(early + late, FEED)
     batch_rows = review_plans.clean_review_rows(feed)
