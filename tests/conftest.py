@@ -10,7 +10,7 @@ from ludica.session import build_session
 def spark():
     session = build_session("local[2]", app="ludica-tests", shuffle_partitions=4)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
