@@ -6,15 +6,17 @@ both (their prefixes) have some in common. A longer prefix costs more lookups bu
 common shingles, which unrelated documents rarely have; each document's prefix has the length whose estimated
 cost is lowest.
 
-Documents that share a prefix shingle meet in the group of the smallest document id that has it. Near copies
-thus meet in a few groups, inside which they are compared without listing their pairs.
+Documents of similar size that share a prefix shingle meet in the group of the smallest document id among them.
+Near copies thus meet in a few groups, inside which they are compared without listing their pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -28,6 +30,9 @@ CELLS = 1 << 18
 MOST_MATCHES = 8
 # What checking a candidate costs, in lookups of a shingle.
 CHECK_COST = 50
+# Width of a band of set sizes, in steps from a size to the largest that can be similar to it. Wider bands let
+# more unlike documents meet; narrower ones put more documents in two bands.
+BAND_STEPS = 3
 # A group with more prefix or set entries than this is compared in blocks.
 BLOCK_ENTRIES = 2_000_000
 # Most document ids, 8 bytes each, that are broadcast to pick rows; more are joined by shuffling.
@@ -68,6 +73,17 @@ def prefix(shingles: np.ndarray, weights: np.ndarray, percent: int) -> tuple[np.
     return shingles[order[:shortest + matches - 1]], matches
 
 
+def size_bands(size: Column, percent: int) -> Column:
+    """The one or two bands of set sizes a document belongs to; any two of similar size have one in common."""
+    width = BAND_STEPS * math.log(100 / min(percent, 99))
+
+    def band(largest: Column) -> Column:
+        return F.floor(F.log(largest) / width).cast("int")
+
+    # The largest similar size is rounded up a little, as logarithms are not exact.
+    return F.array_distinct(F.array(band(size), band(size * (100 / percent + 1e-6))))
+
+
 def _overlaps(entries: np.ndarray, starts: np.ndarray, n_distinct: int):
     """A function from a member's number to the entries it shares with every member."""
     ends = np.append(starts[1:], len(entries))
@@ -211,14 +227,18 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
 
     prefixes = materialize(distinct.mapInArrow(look_up, "doc_id long, size int, matches int, prefix array<long>"),
                            f"{work_dir}/prefixes")
-    postings = prefixes.select("doc_id", "size", "matches", F.explode("prefix").alias("shingle"))
-    leaders = (postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"),
-                                               F.min("matches").alias("asked")).where("leader < last").drop("last"))
+    postings = (prefixes.withColumn("band", F.explode(size_bands(F.col("size"), percent)))
+                .select("doc_id", "size", "matches", "band", F.explode("prefix").alias("shingle")))
+    leaders = (postings.groupBy("shingle", "band")
+               .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.min("matches").alias("asked"))
+               .where("leader < last").drop("last"))
     # Only shingles that others have matter from here on. A document with fewer of them than anyone who has
-    # them asks for can't be similar to any.
-    met = (postings.join(leaders, "shingle").groupBy("doc_id", "size", "matches")
+    # them asks for can't be similar to any. Half of each hash is enough to compare prefixes: shingles that share
+    # a half are counted as common, which only adds candidates.
+    met = (postings.join(leaders, ["shingle", "band"]).groupBy("doc_id", "size", "matches")
            .agg(F.min("asked").alias("asked"), F.collect_set("leader").alias("leaders"),
                 F.collect_set("shingle").alias("prefix")).where(F.size("prefix") >= F.col("asked")).drop("asked")
+           .withColumn("prefix", F.transform("prefix", lambda s: F.shiftright(s, 32).cast("int")))
            .withColumn("leader", F.explode("leaders"))
            .withColumn("leaders", F.filter("leaders", lambda other: other <= F.col("leader"))))
     candidates = materialize(

@@ -48,6 +48,14 @@ def test_groups_equal_brute_force(spark, work, monkeypatch, words, percent):
     assert len(got) == len(texts)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_similar_sizes_have_a_band_in_common(spark, percent):
+    sizes = spark.range(1, 5001).select("id", shingle_join.size_bands(F.col("id"), percent).alias("bands"))
+    bands = {r["id"]: set(r["bands"]) for r in sizes.collect()}
+    assert all(bands[small] & bands[large] for small in bands
+               for large in {small, (small + small * 100 // percent) // 2, small * 100 // percent} if large in bands)
+
+
 def test_no_documents_have_no_groups(spark, work):
     assert shingle_join.linked_documents(spark.createDataFrame([], "doc_id long, text string"), work).count() == 0
 
