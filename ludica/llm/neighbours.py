@@ -59,12 +59,17 @@ def _cells(cells: np.ndarray) -> list[str]:
 
 
 def _nearest(members: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest members of each query, ties to the smaller id, by exact distance."""
+    """The ``k`` nearest members of each query, ties to the smaller id, by exact distance.
+
+    Members with the same id are one, as far away as the nearest of them.
+    """
     out = []
     if len(members) and len(queries):
-        ids, vectors = members["vec_id"].to_numpy(), np.stack(members["vector"])
+        members = members.sort_values("vec_id")
+        ids, starts = np.unique(members["vec_id"].to_numpy(), return_index=True)
+        vectors = np.stack(members["vector"])
         for query, vector in zip(queries["query_id"], queries["vector"]):
-            distance = np.sqrt(np.square(vectors - vector).sum(axis=1))
+            distance = np.minimum.reduceat(np.sqrt(np.square(vectors - vector).sum(axis=1)), starts)
             distance[ids == query] = np.inf
             near = np.arange(len(ids))
             if len(ids) > 4 * k:

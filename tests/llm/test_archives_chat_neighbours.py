@@ -87,3 +87,20 @@ def test_few_vectors_are_all_found(spark, work):
     found = neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, f"{work}/a").collect()
     assert [(r["rank"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1), (2, 2)]
     assert neighbours.nearest_neighbours(rows.limit(0), F.lit(True), f"{work}/b").count() == 0
+
+
+def test_repeated_rows_take_one_place(spark, work):
+    random = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(random.standard_normal((30, 4)))]
+    rows = rows * 2 + [(30, rows[0][1])] * 50 + [(29, rows[0][1])]  # 29 has two vectors, the nearer one counts
+    want = {}
+    for i, v in rows:
+        if i:
+            want[i] = min(want.get(i, np.inf), float(np.linalg.norm(np.subtract(v, rows[0][1]))))
+    nearest = sorted(want, key=lambda i: (want[i], i))
+    # In the first table the cells hold everything, in the second one too little, so all rows are compared.
+    for name, table, width in (("wide", rows, 1e3), ("few", [r for r in rows if r[0] < 12], 1e-6)):
+        found = neighbours.nearest_neighbours(spark.createDataFrame(table, "vec_id long, embedding array<double>"),
+                                              F.col("vec_id") == 0, f"{work}/{name}", width=width).collect()
+        ids = {i for i, _ in table}
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == [i for i in nearest if i in ids][:10]
