@@ -26,11 +26,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares most of its five-word shingles.
 
-    Rows that repeat both id and text are one document. Documents without words are no copies of each other.
+    Rows are compared one by one, so an id may be missing or stand for several texts; rows with an id go before
+    those without. Documents without words are no copies of each other, unless they repeat both id and text.
     """
-    linked = shingle_join.linked_documents(docs, new_work_dir(spark, "near_copies"), words=5, percent=80)
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    work = new_work_dir(spark, "near_copies")
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), f"{work}/rows")
+    linked = shingle_join.linked_documents(rows, work, words=5, percent=80, doc_id="row")
+    blank = F.when(~F.col("text").rlike(mixing.WORD), F.col("text")).alias("blank")
+    members = rows.select("row", "doc_id", blank).join(linked.withColumnRenamed("doc_id", "row"), "row")
+    has_words = F.col("n_shingles") > 0
+    kept = (members.groupBy(F.when(has_words, F.col("component_id")), F.when(~has_words, F.col("doc_id")), "blank")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_each_stage_takes_effect(spark, corpus):
     assert packed <= 1024
 
 
+def test_near_copies_are_told_apart_without_ids(spark, work):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (5, a + " end"), (5, b), (None, a), (None, c), (None, c + " end"), (7, ""), (7, ""), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, text, "en", "a", 1) for i, text in rows], SCHEMA)
+    left = [(r["doc_id"], "-" if r["text"] is None else r["text"].removesuffix(" end"))
+            for r in corpus_pipeline.drop_near_copies(spark, docs, work).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (5, b), (None, c), (7, ""), (7, "-"), (8, "")], key=str)
+
+
 def test_pipeline_takes_an_empty_corpus_after_quality(spark, work):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[1:]:
