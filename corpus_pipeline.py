@@ -16,11 +16,18 @@ from ludica.sources.storage import materialize, new_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Learn from the labelled documents what good text is like and drop the others."""
+    """Learn from the labelled documents what good text is like and drop the others.
+
+    Without any labelled document there is nothing to judge by, and all documents stay.
+    """
     work = new_work_dir(spark, "quality")
     measured = materialize(quality.add_statistics(docs.select("doc_id", "text")), f"{work}/statistics")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    return quality.keep_good(docs, quality.fit(measured.join(labels, "doc_id"), "quality"), least_score=0.7)
+    try:
+        model = quality.fit(measured.join(labels, "doc_id"), "quality")
+    except quality.NoLabelsError:
+        return docs
+    return quality.keep_good(docs, model, least_score=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

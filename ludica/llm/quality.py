@@ -65,6 +65,10 @@ def add_statistics(docs: DataFrame, text: str = "text", name: str = "statistics"
     return docs.select(*[F.col(f"`{c}`") for c in [*kept, text]]).mapInArrow(measure, schema)
 
 
+class NoLabelsError(ValueError):
+    """There is no labelled row to learn from."""
+
+
 @dataclass
 class QuadraticDiscriminant:
     """Two normal densities, for class 0 and class 1, with their weights' log odds."""
@@ -97,7 +101,7 @@ def fit(labelled: DataFrame, label: str, shrinkage: float = 0.05, floor: float =
         F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c) for c in columns]).alias("sums"),
         F.array(*[F.sum(columns[i] * columns[j]) for i, j in pairs]).alias("products")).collect()}
     if not rows:
-        raise ValueError("no row is labelled 0 or 1")
+        raise NoLabelsError("no row is labelled 0 or 1")
     n, means, covariances = np.zeros(2), np.zeros((2, width)), np.zeros((2, width, width))
     for k, row in rows.items():
         n[k], means[k] = row["n"], np.array(row["sums"]) / row["n"]

@@ -61,13 +61,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, folder: str, least_score: float = 0.7) -> DataFrame:
-    """Score every document's quality with a classifier that a quarter of the documents has no part in."""
+    """Score every document's quality with a classifier that a quarter of the documents has no part in.
+
+    Without any labelled document to learn from, score and prediction are null.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     measured = materialize(quality.add_statistics(docs), f"{new_work_dir(spark, 'quality')}/statistics")
     measured = measured.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"), "quality")
-    return quality.score_quality(measured, model).select(
+    try:
+        model = quality.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"), "quality")
+        scored = quality.score_quality(measured, model)
+    except quality.NoLabelsError:
+        scored = measured.withColumn("score", F.lit(None).cast("double"))
+    return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= least_score).cast("int").alias("predicted"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ludica.llm import runs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,8 +53,18 @@ def test_near_copies_are_told_apart_without_ids(spark, work):
     assert sorted(left, key=str) == sorted([(1, a), (5, b), (None, c), (7, ""), (7, "-"), (8, "")], key=str)
 
 
-def test_pipeline_takes_an_empty_corpus_after_quality(spark, work):
+def test_pipeline_takes_an_empty_corpus(spark, work):
     docs = spark.createDataFrame([], SCHEMA)
-    for _, stage in corpus_pipeline.STAGES[1:]:
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{work}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, work)
         assert docs.count() == 0
+
+
+def test_documents_without_labels_are_kept_and_not_scored(spark, work):
+    docs = spark.createDataFrame([(1, "some text", "en", "a", 9), (2, None, "en", "a", None)], SCHEMA)
+    docs.write.parquet(f"{work}/documents.parquet")
+    spark.createDataFrame([(3, 1)], "doc_id long, quality int").write.parquet(f"{work}/labels.parquet")
+    assert sorted(corpus_pipeline.keep_good_documents(spark, docs, work).collect()) == sorted(docs.collect())
+    assert {(r["doc_id"], r["score"], r["predicted"]) for r in runs.text_quality(spark, work).collect()} == {
+        (1, None, None), (2, None, None)}
