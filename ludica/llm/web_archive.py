@@ -110,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 
 
 def read_frames(file):
-    """Each record's bytes, with what is wrong with it; a damaged frame ends the file."""
+    """Each record's bytes, with what is wrong with it; after a damaged frame the next one is looked for."""
     data = file.read(8)
     dictionary = None
     if len(data) == 8 and struct.unpack("<II", data)[0] == DICTIONARY_FRAME:
@@ -121,17 +121,25 @@ def read_frames(file):
         data = b""
     decompressor = zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()
     while data or (data := file.read(READ_BYTES)):
-        frame, pieces = decompressor.decompressobj(), []
+        frame, pieces, packed, problem = decompressor.decompressobj(), [], [], None
         try:
             while data:
+                packed.append(data)
                 pieces.append(frame.decompress(data))
                 data = frame.unused_data if frame.eof else file.read(READ_BYTES)
                 if frame.eof:
                     break
         except zstandard.ZstdError as error:
-            yield b"".join(pieces), f"damaged frame: {error}"
-            return
-        yield b"".join(pieces), None if frame.eof else "the file ends inside a frame"
+            problem = f"damaged frame: {error}"
+        if not problem and not frame.eof:
+            problem = "the file ends inside a frame"
+        yield b"".join(pieces), problem
+        if problem:
+            # A damaged frame may have taken in the ones behind it, so the search begins right after its start.
+            data = b"".join(packed)[1:]
+            while (start := data.find(ZSTD_FRAME)) < 0 and (more := file.read(READ_BYTES)):
+                data = data[-3:] + more
+            data = data[start:] if start >= 0 else b""
 
 
 def parse_record(record: bytes, problem: str | None = None) -> dict:
@@ -167,8 +175,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     """All records of the archives listed in ``files`` (column file), one row each; see RECORD for the columns.
 
     ``payload_bytes`` and ``payload_digest`` of a revisit are those of the payload that it refers to. A
-    record that breaks the format is returned with its problem; after a damaged frame the rest of its file
-    can't be read.
+    record that breaks the format is returned with its problem, and so is what can be read of a damaged frame;
+    reading goes on with the next frame of the file.
     """
     def read(batches):
         names = [field.split()[0] for field in RECORD.split(", ")]

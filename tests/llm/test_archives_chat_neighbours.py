@@ -47,6 +47,18 @@ def test_damaged_records_are_reported():
     assert [r for r, _ in web_archive.read_frames(io.BytesIO(stored + packed))] == [good]
 
 
+def test_records_after_a_damaged_frame_are_read(monkeypatch):
+    records = [web_archive.page_record(i, "u", bytes(range(256)) * i, None, False, "2020-01-01T00:00:00Z") for i in (1, 2, 3)]
+    first, second, third = map(zstandard.compress, records)
+    # deliberately corrupted frames: cut short, with a wrong block header, and without a start
+    for bad in (second[:40], second[:6] + b"\xff" * 6 + second[12:], second[4:]):
+        for size in (5, 1 << 16):
+            monkeypatch.setattr(web_archive, "READ_BYTES", size)
+            frames = list(web_archive.read_frames(io.BytesIO(first + bad + third)))
+            assert [r for r, problem in frames if not problem] == [records[0], records[2]]
+            assert len(frames) == 3
+
+
 def test_conversations_can_be_read_back(spark):
     # made-up turns, some of which imitate the template's markers
     turns = [(1, 2, "assistant", "b|"), (1, 1, "user", "<|end|>\\"), (1, 3, "assistant", "<|begin user|>"),
