@@ -34,7 +34,7 @@ def shingle_hashes(text: Column) -> Column:
     """A 64-bit hash per run of five words; a shorter text is one shingle, a null text an empty one."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return _let(words, lambda w: F.when(
-        F.size(w) > SHINGLE_WORDS,
+        F.size(w) >= SHINGLE_WORDS,
         F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
                     lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)])))
         .otherwise(F.array(F.xxhash64(F.array_join(w, " ")))))

@@ -67,7 +67,7 @@ def test_fingerprints_estimate_likeness(spark):
         for n in (30, 300, 3000):
             a = [f"w{choose.randrange(10**6)}" for _ in range(n)]
             pairs.append((" ".join(a), " ".join(a[:int(n * share)] + [f"v{choose.randrange(10**6)}" for _ in range(n - int(n * share))])))
-    pairs += [("", None), ("a b", "a b"), ("a b", "a c")]
+    pairs += [("", None), ("a b", "a b"), ("a b", "a c"), ("a a a a a", "a a a a a a")]
     rows = spark.createDataFrame(pairs, "a string, b string").select("*", fingerprints.likeness(
         fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))).alias("near")).collect()
     for r in rows:
