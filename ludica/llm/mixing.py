@@ -79,14 +79,15 @@ def pareto_copies(docs: DataFrame, group: list[str], expected: str, key: list[st
     """
     random = (F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col(expected) - F.floor(expected)
-    # odds(random) / odds(chance), moved from 0..infinity to 0..1, which keeps the order
-    place = random * (1 - chance) / (random * (1 - chance) + chance * (1 - random))
-    ranked = rank_in_groups(docs.withColumn("_chance", chance).withColumn("_place", place), group,
+    sums = docs.groupBy(*group).agg(F.round(F.sum(chance)).alias("_more"), F.avg(chance).alias("_mean"))
+    # odds(random) / odds(chance), moved from 0..infinity to 0..1, which keeps the order. The odds of the group's
+    # mean chance spread the places evenly; documents without a chance follow after all others, spread as well.
+    high, low = random * (1 - chance) * F.col("_mean"), (1 - random) * chance * (1 - F.col("_mean"))
+    place = F.when(chance > 0, high / (high + low)).otherwise(1 + random)
+    ranked = rank_in_groups(docs.join(sums, group).withColumn("_place", place), group,
                             F.floor(F.col("_place") * RANKING_PARTS), ["_place", *key])
-    sums = docs.groupBy(*group).agg(F.round(F.sum(chance)).alias("_more"))
-    return (ranked.join(sums, group)
-            .withColumn("copies", (F.floor(expected) + F.when(F.col("_rank") < F.col("_more"), 1).otherwise(0))
-                        .cast("long")).drop("_chance", "_place", "_rank", "_more"))
+    return (ranked.withColumn("copies", (F.floor(expected) + F.when(F.col("_rank") < F.col("_more"), 1).otherwise(0))
+                              .cast("long")).drop("_place", "_rank", "_more", "_mean"))
 
 
 def mix(docs: DataFrame, weights: list[float], limit: float = 3.0, seed: int = 0) -> DataFrame:

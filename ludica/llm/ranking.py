@@ -18,6 +18,8 @@ def rank_in_groups(rows: DataFrame, group: list[str], part: Column, order: list)
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
              .select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    numbered = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    # Rows that come from a join by group lie together, and would be sorted like that if not dealt out by part.
+    in_part = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.repartition(*keys).withColumn("_rank", F.row_number().over(in_part))
     return (numbered.join(parts, keys).withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
             .drop("_part", "_before"))

@@ -132,6 +132,23 @@ def test_pareto_copies_have_fixed_sums_and_follow_chances(spark, work):
     assert abs(even - 2400) < 80 and min(r["copies"] for r in got if r["doc_id"] % 2 == 0) == 1
 
 
+def test_groups_are_ranked_in_even_parts(spark, work, monkeypatch):
+    largest, rank = {}, mixing.rank_in_groups
+
+    def watched(rows, group, part, order):
+        largest.update({r["g"]: r["n"] for r in rows.groupBy("g", part.alias("part")).count().groupBy("g").agg(
+            F.max("count").alias("n")).collect()})
+        return rank(rows, group, part, order)
+
+    monkeypatch.setattr(mixing, "rank_in_groups", watched)
+    expected = F.element_at(F.array(*[F.lit(e) for e in (3.0, 0.0, 1.001, 0.5, 1.999)]), F.col("g"))
+    spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 5 + 1).cast("int").alias("g")).withColumn(
+        "e", expected).write.parquet(work)
+    got = mixing.pareto_copies(spark.read.parquet(work), ["g"], "e", ["doc_id"]).groupBy("g").agg(F.sum("copies")).collect()
+    assert dict(got) == {1: 12000, 2: 0, 3: 4004, 4: 2000, 5: 7996}
+    assert len(largest) == 5 and max(largest.values()) < 40
+
+
 def test_empty_mix(spark, work):
     spark.createDataFrame([], "doc_id long, source string, size long").write.parquet(work)
     assert mixing.mix(spark.read.parquet(work), [1]).count() == 0
