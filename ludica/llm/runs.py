@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.llm import mixing, neighbours, packing, quality, shingle_join, token_files, token_lengths, web_archive
+from ludica.llm import mixing, near_duplicates, neighbours, packing, quality, shingle_join, token_files, token_lengths
+from ludica.llm import web_archive
 from ludica.llm.tokens import encoded_lengths, tokenizer_file
 from ludica.sources.storage import materialize, new_work_dir
 
@@ -82,3 +83,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.linked_documents(_table(spark, folder, "documents"), new_work_dir(spark, "near_copies"),
                                          words=3, percent=90)
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one that stays of each."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), new_work_dir(spark, "near_duplicates"), words=2)
