@@ -39,35 +39,36 @@ def reach(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray
 def linked_in_groups(members: DataFrame, rows: DataFrame, compare: Callable, work_dir: str) -> DataFrame:
     """Links (a, b) that connect what is similar inside each group: every linked document with the first it reaches.
 
-    ``members`` is a written table of leader, doc_id and size; the leader, the group's smallest id, is a member
-    too. ``rows`` has what ``compare`` needs by doc_id. ``compare(table)`` returns the function for ``reach``.
+    ``members`` is a written table of leader (the group's name), doc_id and size. ``rows`` has what ``compare``
+    needs by doc_id. ``compare(table)`` returns the function for ``reach``.
 
-    A large group is split, each part with the leader in it. Documents that reach the leader belong together
-    whatever their part; only the others still have to be compared with the other parts.
+    A large group is split, each part with the group's first document in it. Documents that reach that one belong
+    together whatever their part; only the others still have to be compared with the other parts.
     """
     def connect(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
         ids = group.column("doc_id").to_numpy()
         return pa.table({"leader": group.column("leader"), "a": ids, "b": ids[reach(len(ids), compare(group))],
-                         "size": group.column("size"), "parts": group.column("parts")})
+                         "size": group.column("size"), "first": group.column("first"), "parts": group.column("parts")})
 
     def connected(placed: DataFrame, keys: list[str]) -> DataFrame:
-        return placed.join(rows, "doc_id").groupBy("leader", *keys).applyInArrow(
-            connect, "leader long, a long, b long, size long, parts int")
+        # Neither side stays small as a corpus grows, so the plan is the same at every size.
+        return placed.join(rows.hint("merge"), "doc_id").groupBy("leader", *keys).applyInArrow(
+            connect, "leader long, a long, b long, size long, first long, parts int")
 
     groups = members.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("size") / GROUP_SIZE).cast(
-        "int").alias("parts")).where("n > 1").drop("n")
+        "int").alias("parts"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     placed = members.join(groups, "leader").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     in_parts = placed.withColumn("part", F.explode(
-        F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(F.array("part"))))
+        F.when(F.col("doc_id") == F.col("first"), everywhere).otherwise(F.array("part"))))
     links = materialize(connected(in_parts, ["part"]).where("a <> b or parts > 1"), f"{work_dir}/group_links")
-    apart = links.where("parts > 1 and b <> leader").select("leader", F.col("a").alias("doc_id"), "size", "parts")
+    apart = links.where("parts > 1 and b <> first").select("leader", F.col("a").alias("doc_id"), "size", "first", "parts")
     pairs = links.select("a", "b")
     if not apart.isEmpty():
         blocks = apart.groupBy("leader").agg(F.ceil(F.sum("size") / GROUP_SIZE).cast("int").alias("blocks"))
         all_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        columns = ["leader", "doc_id", "size", "parts"]
+        columns = ["leader", "doc_id", "size", "first", "parts"]
         again = apart.join(blocks, "leader").select(
             *columns, F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.explode(everywhere).alias("part"))
         others = placed.join(blocks, "leader").select(*columns, all_blocks, "part")

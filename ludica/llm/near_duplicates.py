@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from ludica.llm.components import connected_components
 from ludica.llm.groups import linked_in_groups
-from ludica.llm.shingle_join import shingle_set
+from ludica.llm.shingle_join import are_similar, shingle_set
 from ludica.sources.storage import materialize
 
 # Signature bytes that are compared before the next decision to go on.
@@ -86,10 +86,7 @@ def _compare(group: pa.Table, words: int, percent: int, least: list[tuple[int, i
             near, matches, before = near[matches >= enough], matches[matches >= enough], upto
         linked, own = np.zeros(len(others), bool), shingles(int(k))
         for i in near.tolist():
-            other = shingles(int(others[i]))
-            place = np.minimum(np.searchsorted(own, other), len(own) - 1)
-            common = int((own[place] == other).sum())
-            linked[i] = common * 100 >= (len(own) + len(other) - common) * percent
+            linked[i] = are_similar(own, shingles(int(others[i])), percent)
         return linked
 
     return similar
@@ -135,8 +132,11 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     postings = distinct.select("doc_id", "size", F.explode(keys).alias("band"))
     leaders = postings.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where(
         "leader < last").drop("last")
-    members = materialize(postings.join(leaders, "band").select("leader", "doc_id", "size").distinct(), f"{work_dir}/members")
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Spark takes postings for as small as the table they are exploded from, so it must not broadcast them.
+    members = materialize(postings.join(leaders.hint("merge"), "band").select("leader", "doc_id", "size").distinct(), f"{work_dir}/members")
+    # As a written table, the ids have a known size: Spark sends them to the texts if they are few enough.
+    ids = materialize(members.select("doc_id").distinct(), f"{work_dir}/candidate_ids")
+    texts = docs.join(ids, "doc_id", "left_semi")
     links = linked_in_groups(members, distinct.select("doc_id", "signature").join(texts, "doc_id"),
                              lambda group: _compare(group, words, percent, least), work_dir)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ludica.llm.components import connected_components
+from ludica.llm.groups import linked_in_groups
 from ludica.sources.storage import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -35,8 +36,6 @@ CHECK_COST = 50
 BAND_STEPS = 3
 # A group with more prefix or set entries than this is compared in blocks.
 BLOCK_ENTRIES = 2_000_000
-# Most document ids, 8 bytes each, that are broadcast to pick rows; more are joined by shuffling.
-BROADCAST_IDS = 1_000_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -53,6 +52,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets, not both empty, have a Jaccard similarity of ``percent`` or more."""
+    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum()) if len(a) else 0
+    return common * 100 >= (len(a) + len(b) - common) * percent
+
+
 def least_overlap(size, percent: int):
     """Shingles that a set must share with any set similar to it."""
     return -(-size * percent // 100)
@@ -117,27 +122,26 @@ def _with_partner(group: pa.Table, percent: int) -> pa.Table:
     matches = group.column("matches").to_numpy()
     keep = np.zeros(len(sizes), bool)
     for k in range(len(sizes)):
+        if keep[k]:  # partners are mutual, so most near copies are known before their turn
+            continue
         near = ((shared(k) >= np.minimum(matches, matches[k])) & (groups_shared(k) == 1)
                 & (np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent))
         near[k] = False
+        keep |= near
         keep[k] = near.any()
     return group.select(["leader", "doc_id", "size"]).filter(pa.array(keep))
 
 
-def _linked(group: pa.Table, percent: int) -> pa.Table:
-    """Links that connect the similar members of a group: each linked member with the smallest it reaches."""
-    group = group.sort_by("doc_id")
-    ids = group.column("doc_id").to_numpy()
-    sizes, shared = _members(group, "shingles")
-    reached = np.arange(len(ids))
-    for k in range(len(ids)):
-        common = shared(k)
-        near = common * 100 >= (sizes + sizes[k] - common) * percent
-        roots = np.unique(reached[near])
-        if len(roots) > 1:
-            reached[np.isin(reached, roots)] = roots[0]
-    linked = reached != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[reached[linked]]})
+def _compare(group: pa.Table, words: int, percent: int):
+    """Which members of a group are similar, by their full sets."""
+    sizes, sets = group.column("size").to_numpy(), [shingle_set(t.as_py(), words) for t in group.column("text")]
+
+    def similar(k: int, others: np.ndarray) -> np.ndarray:
+        near = np.minimum(sizes[others], sizes[k]) * 100 >= np.maximum(sizes[others], sizes[k]) * percent
+        near[near] = [are_similar(sets[k], sets[i], percent) for i in others[near]]
+        return near
+
+    return similar
 
 
 def _in_blocks(members: DataFrame, entries: str) -> DataFrame:
@@ -154,11 +158,6 @@ def _in_blocks(members: DataFrame, entries: str) -> DataFrame:
             .drop("blocks", "own", "other", entries))
 
 
-def _by_id(ids: DataFrame) -> DataFrame:
-    """A written table of ids to join with: sent to all executors only if it is known to be small."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     """Size and content key of every document's set and, in rows of their own, the shingle counts by cell."""
     def describe(batches):
@@ -210,7 +209,6 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
     copies = materialize(sets.join(first, "content").groupBy("doc_id")
                          .agg(F.min(F.col("doc_id") != F.col("first_id")).alias("copy")).where("copy").drop("copy"),
                          f"{work_dir}/copies")
-    distinct = docs.join(_by_id(copies), "doc_id", "left_anti").where("doc_id is not null")
 
     def look_up(batches):
         for batch in batches:
@@ -222,11 +220,13 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
                     rows.append((i, len(shingles), matches, chosen.view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32()),
+                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()),
                  pa.array(columns[3], pa.list_(pa.int64()))], ["doc_id", "size", "matches", "prefix"])
 
-    prefixes = materialize(distinct.mapInArrow(look_up, "doc_id long, size int, matches int, prefix array<long>"),
-                           f"{work_dir}/prefixes")
+    # Copies are dropped from the short prefixes, so that no texts have to move for it.
+    prefixes = materialize(docs.where("doc_id is not null").mapInArrow(
+        look_up, "doc_id long, size long, matches int, prefix array<long>").join(copies, "doc_id", "left_anti"),
+        f"{work_dir}/prefixes")
     postings = (prefixes.withColumn("band", F.explode(size_bands(F.col("size"), percent)))
                 .select("doc_id", "size", "matches", "band", F.explode("prefix").alias("shingle")))
     leaders = (postings.groupBy("shingle", "band")
@@ -243,21 +243,12 @@ def linked_documents(docs: DataFrame, work_dir: str, words: int = 5, percent: in
            .withColumn("leaders", F.filter("leaders", lambda other: other <= F.col("leader"))))
     candidates = materialize(
         _in_blocks(met.withColumn("entries", F.size("prefix")), "entries").groupBy("leader", "i", "j")
-        .applyInArrow(lambda g: _with_partner(g, percent), "leader long, doc_id long, size int").distinct(),
+        .applyInArrow(lambda g: _with_partner(g, percent), "leader long, doc_id long, size long").distinct(),
         f"{work_dir}/candidates")
     ids = materialize(candidates.select("doc_id").distinct(), f"{work_dir}/candidate_ids")
 
-    def keep_sets(batches):
-        for batch in batches:
-            found = [shingle_set(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["doc_id", "size", "shingles"])
-
-    full = distinct.join(_by_id(ids), "doc_id").select("doc_id", "text").mapInArrow(
-        keep_sets, "doc_id long, size long, shingles array<long>")
-    links = (_in_blocks(candidates.withColumnRenamed("size", "entries"), "entries").join(full, "doc_id")
-             .groupBy("leader", "i", "j").applyInArrow(lambda g: _linked(g, percent), "a long, b long"))
+    links = linked_in_groups(candidates, docs.join(ids, "doc_id", "left_semi"),
+                             lambda group: _compare(group, words, percent), work_dir)
     reached = connected_components(links, work_dir)
     groups = first.join(reached, F.col("first_id") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first_id").alias("component_id"))
