@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators import retrieval, stats
 from ludica.plans import catalog, collaborative, interactions, lookups, nightly, profiling, reports, reviews
-from ludica.plans import sentiment, similarity
+from ludica.plans import sentiment, similarity, together
 from ludica.plans.store import StoreTables
 from ludica.sources import csv
 from ludica.sources.storage import materialize, new_work_dir
@@ -371,3 +371,14 @@ def review_helpfulness(spark, folder):
 def user_genre_affinity(spark, folder):
     t = _tables(spark, folder, "user_genre_affinity")
     return reports.user_genre_affinity(t.user_items(), t.games())
+
+
+# Recommendations from common users -------------------------------------------------------------------------
+def items_owned_together(spark, folder):
+    t = _tables(spark, folder, "items_owned_together")
+    return together.items_owned_together(t.user_items(), t.work_dir)
+
+
+def recommend_from_play(spark, folder):
+    t = _tables(spark, folder, "recommend_from_play")
+    return together.recommend_from_play(t.feeds.play_sessions(), t.games(), t.work_dir)

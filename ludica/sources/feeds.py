@@ -84,6 +84,16 @@ EMBEDDINGS = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+PAGE_FETCHES = T.StructType([T.StructField("fetch_id", T.LongType()), *STORE_PAGES])
+
+PLAY_SESSIONS = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("minutes", T.LongType()),
+])
+
 SCHEMAS = {
     "library_export": LIBRARY_EXPORT,
     "review_feed": REVIEW_FEED,
@@ -94,6 +104,9 @@ SCHEMAS = {
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "api_requests": API_REQUESTS,
     "embeddings": EMBEDDINGS,
+    "library_updates": LIBRARY_EXPORT,
+    "page_fetches": PAGE_FETCHES,
+    "play_sessions": PLAY_SESSIONS,
 }
 
 
@@ -142,6 +155,15 @@ class Feeds:
     def embeddings(self) -> DataFrame:
         return self.read("embeddings")
 
+    def library_updates(self) -> DataFrame:
+        return self.read("library_updates")
+
+    def page_fetches(self) -> DataFrame:
+        return self.read("page_fetches")
+
+    def play_sessions(self) -> DataFrame:
+        return self.read("play_sessions")
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, min_partitions: int | None = None):
     """Read JSON Lines (plain or gzip) with a declared schema.

@@ -10,6 +10,7 @@ REFERENCE_SQL = {
     "top_engaged_users": ("ludica.plans", "top_engaged_users.sql"),
     "top_items_by_playtime": ("ludica.plans", "top_items_by_playtime.sql"),
     "incomplete_catalog_rows": ("ludica.plans", "incomplete_catalog_rows.sql"),
+    "items_owned_together": ("ludica.plans", "items_owned_together.sql"),
     "dot_product_top_k": ("ludica.operators", "dot_product_top_k.sql"),
 }
 
