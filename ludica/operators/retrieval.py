@@ -131,6 +131,71 @@ def dot_product_top_k(queries: DataFrame, candidates: DataFrame, k: int, q_id: s
     return top_k_per_group(hits, ["query_id"], [F.desc("score"), F.asc("neighbor_id")], k)
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def _in_nearest_cells(rows: DataFrame, vec_col: str, centres: np.ndarray, n: int) -> DataFrame:
+    """``rows`` once for each of the ``n`` centres with the largest inner product, its number in ``cell``."""
+    if len(centres) == 1:
+        return rows.withColumn("cell", F.lit(0))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def cells(vectors: pd.Series) -> pd.Series:
+        products = np.stack(vectors) @ centres.T if len(vectors) else np.zeros((0, len(centres)))
+        return pd.Series(np.argpartition(-products, min(n, len(centres)) - 1, axis=1)[:, :n].astype(np.int32).tolist())
+
+    return rows.withColumn("cell", F.explode(cells(vec_col)))
+
+
+def _best_items(k: int):
+    """A query's ``k`` best items in one group, an item as good as its best vector."""
+    def run(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if not len(candidates) or not len(queries):
+            return pd.DataFrame({"query_id": [], "neighbor_id": [], "score": []})
+        candidates = candidates.sort_values("id")
+        items, starts = np.unique(candidates["id"].to_numpy(), return_index=True)
+        vectors, ids = np.stack(candidates["v"]).astype(float), queries["id"].to_numpy()
+        scores = np.maximum.reduceat(np.stack(queries["v"]).astype(float) @ vectors.T, starts, axis=1)
+        valid = np.array([~np.isin(items, own if own is not None else []) for own in queries["exclude"]])
+        rows, cols = _best_k(scores, valid, k)
+        return pd.DataFrame({"query_id": ids[rows], "neighbor_id": items[cols], "score": scores[rows, cols]})
+    return run
+
+
+def best_through_neighbours(queries: DataFrame, candidates: DataFrame, k: int, q_id: str, c_id: str, vec_col: str,
+                            exclude_col: str, cell_rows: int = BLOCK_ROWS, probes: int = 8,
+                            most_cells: int = 4096) -> DataFrame:
+    """Per query vector, the ``k`` ids whose best candidate vector has the largest inner product with it.
+
+    A candidate id may come with many vectors, such as an item with those of all users who like it. Candidates are
+    dealt into cells of about ``cell_rows`` by direction, around up to ``most_cells`` of their own vectors. A query
+    only meets the ``probes`` cells that point most nearly its way, so the search is approximate once there are more
+    cells than that, and exact before. Crowded cells are compared in blocks. ``exclude_col`` (an array of ids on the
+    query side, may be null) removes ids. Output: query_id, neighbor_id, score, rank; ties go to the smaller id.
+    """
+    n_cells = min(_n_blocks(candidates, cell_rows), most_cells)
+    chosen = candidates.select(vec_col).orderBy(F.xxhash64(vec_col)).limit(n_cells).collect() if n_cells > 1 else [[[1.0]]]
+    centres = _directions(np.array([r[0] for r in chosen], dtype=float))
+    placed_q = _in_nearest_cells(queries.select(F.col(q_id).cast("long").alias("id"), F.col(vec_col).alias("v"),
+                                                F.col(exclude_col).alias("exclude")), "v", centres, probes)
+    placed_c = _in_nearest_cells(candidates.select(F.col(c_id).cast("long").alias("id"), F.col(vec_col).alias("v")),
+                                 "v", centres, 1)
+    # At most one row per cell: how many blocks either side is cut into.
+    blocks = placed_c.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (4 * cell_rows)).alias("c_blocks")).join(
+        placed_q.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (4 * cell_rows)).alias("q_blocks")), "cell")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(blocks, "cell").withColumn(own, F.pmod(F.xxhash64("id", "v"), own)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+
+    keys = ["cell", "q_blocks", "c_blocks"]
+    hits = dealt(placed_c, "c_blocks", "q_blocks").groupBy(*keys).cogroup(
+        dealt(placed_q, "q_blocks", "c_blocks").groupBy(*keys)).applyInPandas(_best_items(k), _HITS)
+    best = hits.groupBy("query_id", "neighbor_id").agg(F.max("score").alias("score"))
+    return top_k_per_group(best, ["query_id"], [F.desc("score"), F.asc("neighbor_id")], k)
+
+
 def _count_above():
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,21 +1,19 @@
 """Collaborative recommendation: positive pairs, vocabularies, seeded sample, ALS factors, retrieval.
 
 User and item vectors are learned with MLlib's implicit-feedback ALS (16 factors, seed 42) on the users'
-positive reviews. Items are the ``to_recommend`` texts (title followed by labels). Recommendations score
-every candidate item text by the inner product of the user's vector with the text's vector, excluding the
-items the user already liked, with exact blocked retrieval; users without a vector get the most popular
-items.
+positive reviews. Items are the ``to_recommend`` texts (title followed by labels). Recommendations are what the
+users with the nearest vectors like and the user does not have yet; users without a vector get the most
+popular items.
 """
 
 from __future__ import annotations
 
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.operators.indexing import dense_index
-from ludica.operators.retrieval import dot_product_top_k, rank_of_target
+from ludica.operators.retrieval import best_through_neighbours, rank_of_target
 from ludica.operators.topk import top_k, top_k_per_group
 
 RANK = 16
@@ -88,30 +86,23 @@ def train_user_factors(pairs: DataFrame, vocab: DataFrame, **params) -> DataFram
     return factor_table(user_f, item_f, vocab)
 
 
-def recommend_for_users(pairs: DataFrame, factors: DataFrame, vocab: DataFrame, requested_users: DataFrame,
-                        k: int = 5, only_requested: bool = False) -> DataFrame:
+def recommend_for_users(pairs: DataFrame, factors: DataFrame, requested_users: DataFrame, k: int = 5,
+                        only_requested: bool = False) -> DataFrame:
     """Up to ``k`` distinct items per user; users without a vector get the ``k`` most popular items.
 
     Users: ``requested_users`` (column user_id) and, unless ``only_requested``, every user of ``pairs``. An item
-    scores as the inner product of the user's vector with its text's vector; the user's own liked texts are excluded.
-    ``factors`` is the output of ``train_user_factors`` for the same ``vocab``.
+    scores as the inner product of the user's vector with that of the nearest other user who likes it; items
+    the user likes already are left out. ``factors`` is the output of ``train_user_factors``.
     """
-    items = _indexed(vocab, "item", "to_recommend", "cand")
-    texts = factors.filter(F.col("kind") == "item").select(F.col("idx").cast("long").alias("cand"), "factors")
-    users = factors.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"),
-                                                           F.col("idx").cast("long").alias("qid"), "factors")
-    if only_requested:
-        users = users.join(requested_users, "user_id", "left_semi")
-    own = pairs.join(items, "to_recommend").groupBy("user_id").agg(F.collect_set("cand").alias("exclude"))
-    queries = users.join(own, "user_id", "left").select("qid", "factors", "exclude")
-    hits = dot_product_top_k(queries, texts, k, q_id="qid", c_id="cand", vec_col="factors",
-                             exclude_col="exclude")
-    text_items = pairs.groupBy("to_recommend", "item_id").agg(F.min("title").alias("title")) \
-        .join(items, "to_recommend")
-    scored = hits.join(users.select("qid", "user_id"), hits.query_id == users.qid) \
-        .join(text_items, hits.neighbor_id == text_items.cand) \
-        .groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    ranked = top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("item_id")], k)
+    vectors = factors.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"),
+                                                             F.col("idx").cast("long").alias("qid"), "factors")
+    users = vectors.join(requested_users, "user_id", "left_semi") if only_requested else vectors
+    liked = pairs.select("user_id", "item_id").distinct()
+    own = liked.groupBy("user_id").agg(F.collect_list("item_id").alias("exclude"))
+    hits = best_through_neighbours(users.join(own, "user_id", "left"), liked.join(vectors, "user_id"), k, q_id="qid",
+                                   c_id="item_id", vec_col="factors", exclude_col="exclude")
+    ranked = hits.join(users.select("qid", "user_id"), hits.query_id == users.qid).select(
+        "user_id", "rank", F.col("neighbor_id").alias("item_id"))
     titles = pairs.groupBy("item_id").agg(F.min("title").alias("title"))
     known = ranked.join(titles, "item_id").select("user_id", "rank", "item_id", "title",
                                                   F.lit(True).alias("known"))

@@ -1,7 +1,7 @@
 """Review language, supplied translations, token chunks, lexicon scores and sentiment labels.
 
 Scoring is a join, not a per-row model call: tokens are exploded with their position, matched against the
-lexicon with a hash join (broadcast after a size check), and only matched tokens travel on, aggregated per
+lexicon with a join, and only matched tokens travel on, aggregated per
 chunk on the map side. Labels are 0 negative, 1 neutral, 2 positive.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludica.functions.text import review_tokens
+from ludica.plans.trained_sentiment import score_texts, sentiment_of
 
 KEY = ["line_no", "review_pos"]
 CHUNK_SIZE = 510
@@ -94,16 +95,28 @@ def label_from_scores(neg: Column, neu: Column, pos: Column) -> Column:
             .otherwise(F.lit(2)))
 
 
-def label_reviews(reviews: DataFrame, translations: DataFrame, lexicon: DataFrame,
+def label_reviews(reviews: DataFrame, translations: DataFrame, scorer: DataFrame | PipelineModel,
                   size: int = CHUNK_SIZE) -> DataFrame:
     """One sentiment label per cleaned review (blank reviews are neutral); the text is not kept.
 
+    ``scorer`` is a lexicon (term, neg, neu, pos) or a pipeline from ``trained_sentiment``, which reads whole texts.
+    """
+    translated = translate(reviews, translations)
+    if isinstance(scorer, PipelineModel):
+        texts = translated.withColumn("text", F.when(~F.col("is_blank"), F.col("text")))
+        return score_texts(texts, scorer).select(*KEY, "user_id", "item_id", "posted", "recommend",
+                                                 sentiment_of(F.col("score")).alias("sentiment"))
+    return _label_by_lexicon(translated, scorer, size)
+
+
+def _label_by_lexicon(translated: DataFrame, lexicon: DataFrame, size: int) -> DataFrame:
+    """Labels from the mean scores of each review's chunks.
+
     ``reviews`` are cleaned review rows still carrying ``raw_review``. Only matched chunks are aggregated:
     a review's chunk count follows from its token count, and each chunk without a lexicon token adds 0.6 to
     the neutral mean. Token positions come from one ``posexplode`` of the whole token list (chunk = position
     div ``size``), so no chunk arrays are built.
     """
-    translated = translate(reviews, translations)
     tokens = review_tokens(F.col("text"))
     n_chunks = F.when(F.col("is_blank"), F.lit(0)).otherwise(F.ceil(F.size(tokens) / F.lit(size)))
     base = translated.select(*KEY, "user_id", "item_id", "posted", "recommend", "is_blank",

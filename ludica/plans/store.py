@@ -145,13 +145,13 @@ class StoreTables:
 
     def recommendations(self) -> DataFrame:
         return self._once("recommendations", lambda: collaborative.recommend_for_users(
-            self.pairs(), self.factors(), self.vocab(), lookups.requested_users(self.feeds.api_requests())))
+            self.pairs(), self.factors(), lookups.requested_users(self.feeds.api_requests())))
 
     # Lookups --------------------------------------------------------------------------------------------
     def requested_recommendations(self) -> DataFrame:
         """Recommendations for the users in the request log only."""
         return self._once("requested_recommendations", lambda: collaborative.recommend_for_users(
-            self.pairs(), self.factors(), self.vocab(), lookups.requested_users(self.feeds.api_requests()),
+            self.pairs(), self.factors(), lookups.requested_users(self.feeds.api_requests()),
             only_requested=True))
 
     def requested_neighbors(self) -> DataFrame:

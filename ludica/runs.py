@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators import retrieval, stats
 from ludica.plans import catalog, collaborative, interactions, lookups, nightly, profiling, reports, reviews
-from ludica.plans import sentiment, similarity, together
+from ludica.plans import sentiment, similarity, together, trained_sentiment
 from ludica.plans.store import StoreTables
 from ludica.sources import csv
 from ludica.sources.storage import materialize, new_work_dir
@@ -136,6 +136,21 @@ def score_review_chunks(spark, folder):
     return sentiment.score_review_chunks(t.chunks(), t.feeds.sentiment_lexicon())
 
 
+def train_sentiment_scorer(spark, folder):
+    """Learn a scorer from four fifths of the feed lines, save it, and score every review with the saved one."""
+    t = _tables(spark, folder, "train_sentiment_scorer")
+    held_out = F.col("line_no") % 5 == 0
+    texts = materialize(t.translated().select(
+        "line_no", "review_pos", held_out.alias("held_out"), "recommend",
+        F.when(~F.col("is_blank"), F.col("text")).alias("text")), f"{t.work_dir}/texts")
+    scorer = trained_sentiment.fit_sentiment_scorer(texts.where("not held_out"))
+    if scorer is not None:
+        trained_sentiment.save_scorer(scorer, f"{t.work_dir}/sentiment_scorer")
+        scorer = trained_sentiment.load_scorer(f"{t.work_dir}/sentiment_scorer")
+    return trained_sentiment.score_texts(texts, scorer).select(
+        "line_no", "review_pos", "held_out", "score", trained_sentiment.sentiment_of(F.col("score")).alias("sentiment"))
+
+
 def recommend_counts(spark, folder):
     return profiling.value_counts(_tables(spark, folder, "recommend_counts").labelled(), "recommend")
 

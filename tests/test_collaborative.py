@@ -45,8 +45,8 @@ def test_recommendation_laws(spark, pairs, work):
         own_group, other = ("Action", "RPG") if int(user[4:]) % 2 == 0 else ("RPG", "Action")
         assert min(s for t, s in score.items() if own_group in t) > max(s for t, s in score.items() if other in t)
     asked = spark.createDataFrame([("user00",), ("stranger",)], "user_id string")
-    recs = collaborative.recommend_for_users(pairs, factors, vocab, asked, k=5).collect()
-    only_asked = collaborative.recommend_for_users(pairs, factors, vocab, asked, k=5, only_requested=True).collect()
+    recs = collaborative.recommend_for_users(pairs, factors, asked, k=5).collect()
+    only_asked = collaborative.recommend_for_users(pairs, factors, asked, k=5, only_requested=True).collect()
     assert sorted(only_asked) == sorted(r for r in recs if r.user_id in ("user00", "stranger"))
     own = {(r.user_id, r.item_id) for r in pairs.collect()}
     by_user = {}
@@ -67,3 +67,17 @@ def test_top_k_accuracy_shape(spark, pairs, work):
     got = {r.k: r for r in collaborative.top_k_accuracy(pairs, work, ks=(1, 5)).collect()}
     assert set(got) == {1, 5} and got[1].n == 12
     assert 0 <= got[1].accuracy <= got[5].accuracy <= 1
+
+
+def test_items_of_near_users_come_first(spark):
+    # Made-up vectors: ann is close to bob, far from cat and opposite to dan.
+    vectors = {"ann": [1.0, 0.1], "bob": [0.9, 0.2], "cat": [0.1, 1.0], "dan": [-1.0, 0.0]}
+    factors = spark.createDataFrame([("user", u, i, v) for i, (u, v) in enumerate(vectors.items(), 1)],
+                                    "kind string, id string, idx bigint, factors array<float>")
+    likes = [("ann", 1), ("bob", 1), ("bob", 5), ("cat", 4), ("cat", 5), ("cat", 1), ("dan", 2), ("dan", 4)]
+    pairs = spark.createDataFrame([(n, 0, u, i, f"Game {i}", "x") for n, (u, i) in enumerate(likes)],
+                                  "line_no bigint, review_pos int, user_id string, item_id bigint, title string, "
+                                  "to_recommend string")
+    asked = spark.createDataFrame([("ann",)], "user_id string")
+    got = collaborative.recommend_for_users(pairs, factors, asked, k=5, only_requested=True).orderBy("rank").collect()
+    assert [(r.item_id, r.title) for r in got] == [(5, "Game 5"), (4, "Game 4"), (2, "Game 2")]

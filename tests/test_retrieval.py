@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from ludica.operators.indexing import dense_index
-from ludica.operators.retrieval import dot_product_top_k, usable_vectors
+from ludica.operators.retrieval import best_through_neighbours, dot_product_top_k, usable_vectors
 
 
 def test_blocked_top_k_matches_brute_force(spark):
@@ -43,3 +43,31 @@ def test_dense_index_is_gap_free_per_kind(spark, work):
     for kind in ("user", "item"):
         ordered = sorted(v for k, v in values if k == kind)
         assert [got[(kind, v)] for v in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_best_through_neighbours(spark):
+    random = np.random.default_rng(3)
+    # Made-up users in forty taste groups; an item is liked by users of one group.
+    tastes = random.standard_normal((40, 8))
+    users = [(u, (tastes[u % 40] + 0.1 * random.standard_normal(8)).tolist()) for u in range(2000)]
+    likes = [(int(u % 40 + 40 * random.integers(0, 5)), v) for u, v in users for _ in range(2)]
+    queries = spark.createDataFrame([(u, v, [u % 40]) for u, v in users[:200]], "q long, v array<double>, own array<long>")
+    candidates = spark.createDataFrame(likes, "item long, v array<double>")
+    matrix, items = np.array([v for _, v in likes]), np.array([i for i, _ in likes])
+    expected = {}
+    for u, v in users[:200]:
+        scores = matrix @ np.array(v)
+        best = {i: scores[items == i].max() for i in np.unique(items) if i != u % 40}
+        expected[u] = sorted(best, key=lambda i: (-best[i], i))[:3]
+
+    def found(**options):
+        got = {}
+        for r in best_through_neighbours(queries, candidates, 3, "q", "item", "v", "own", **options).orderBy(
+                "query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.neighbor_id)
+        return got
+
+    assert found() == expected
+    # With many cells, each query meets a fifth of them and still finds nearly all.
+    few = found(cell_rows=100, probes=8)
+    assert sum(len(set(few[u]) & set(expected[u])) for u in expected) >= 0.9 * 600
