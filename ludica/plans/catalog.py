@@ -7,7 +7,7 @@ once, so the Python page parser runs on the work list rather than on the whole p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,13 +42,14 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [page_fields(html) for html in batch["html"]]
         out = pd.DataFrame(rows, columns=["title", "release_date", "developer", "tags", "genres", "price"])
-        out.insert(0, "url", batch["url"].to_numpy())
-        yield out
+        yield pd.concat([out, batch.drop(columns="html")], axis=1)
 
 
-def extract_page_attributes(pages: DataFrame) -> DataFrame:
-    """Title, release date, developer, tags, genres and price of every stored page, keyed by url."""
-    return spread_for_python(pages.select("url", "html")).mapInPandas(_extract_batches, PAGE_ATTRIBUTES)
+def extract_page_attributes(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Title, release date, developer, tags, genres and price of every stored page, with its url and ``keep``."""
+    kept = pages.select("url", "html", *keep)
+    schema = T.StructType([*PAGE_ATTRIBUTES, *[kept.schema[c] for c in keep]])
+    return spread_for_python(kept).mapInPandas(_extract_batches, schema)
 
 
 def drop_sparse_rows(feed: DataFrame, fields: list[str] = FEED_FIELDS, min_non_null: int = 5) -> DataFrame:
@@ -116,11 +117,18 @@ def incomplete_catalog_rows(feed: DataFrame) -> DataFrame:
 def backfill(rows: DataFrame, attributes: DataFrame) -> DataFrame:
     """Fill each missing field from the page attributes of the row's url; known values never change.
 
-    ``attributes`` is keyed by url. Prices stay two columns here: the catalog text and the page amount.
+    ``attributes`` is keyed by url.
     """
-    needs = F.size(missing_fields()) > 0
     page = attributes.select("url", *[F.col(c).alias(f"page_{c}") for c in BACKFILL_FIELDS])
-    joined = rows.withColumn("_needs", needs).join(page, "url", "left")
+    return fill_gaps(rows.join(page, "url", "left"))
+
+
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """Fill missing fields from the ``page_`` columns beside them.
+
+    Prices stay two columns here: the catalog text and the page amount.
+    """
+    joined = rows.withColumn("_needs", F.size(missing_fields()) > 0)
 
     def pick(c: str) -> Column:
         known = F.col(c)

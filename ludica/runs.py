@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.operators import retrieval, stats
-from ludica.plans import catalog, collaborative, interactions, lookups, nightly, profiling, reports, reviews
-from ludica.plans import sentiment, similarity, together, trained_sentiment
+from ludica.plans import catalog, collaborative, interactions, lookups, nightly, page_history, profiling, reports
+from ludica.plans import reviews, sentiment, similarity, together, trained_sentiment
 from ludica.plans.store import StoreTables
-from ludica.sources import csv
+from ludica.sources import csv, truncated
 from ludica.sources.storage import materialize, new_work_dir
 
 
@@ -37,6 +37,10 @@ def rejected_review_lines(spark, folder):
     return _written(t, "quarantine", t.rejected_review_lines())
 
 
+def salvage_truncated_reviews(spark, folder):
+    return truncated.salvage_reviews(_tables(spark, folder, "salvage_truncated_reviews").rejected_review_lines())
+
+
 def clean_reviews(spark, folder):
     t = _tables(spark, folder, "clean_reviews")
     t.share_parsed_lines()
@@ -57,6 +61,11 @@ def extract_page_attributes(spark, folder):
     return catalog.extract_page_attributes(_tables(spark, folder, "extract_page_attributes").feeds.store_pages())
 
 
+def page_price_history(spark, folder):
+    feeds = _tables(spark, folder, "page_price_history").feeds
+    return page_history.page_price_history(feeds.store_pages(), feeds.page_fetches())
+
+
 def incomplete_catalog_rows(spark, folder):
     return catalog.incomplete_catalog_rows(_tables(spark, folder, "incomplete_catalog_rows").feeds.catalog_feed())
 
