@@ -69,8 +69,12 @@ def _matrix(vectors: pa.ChunkedArray, n: int) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(n, -1)
 
 
-def _search(candidates: pa.Table, anchors: pa.Table, k: int, same_label: bool) -> pa.Table:
-    """The ``k`` best candidates in every window of every anchor: anchor_id, positive_id, positive_score, vec_id, score."""
+def _search(candidates: pa.Table, anchors: pa.Table, k: int, percent: tuple[int, int] | None) -> pa.Table:
+    """The ``k`` best candidates of every anchor: anchor_id, positive_id, positive_score, vec_id, score.
+
+    Without ``percent`` they have the anchor's label; with it, another one, and for each of the anchor's positives a
+    score between these shares of the positive's.
+    """
     out = []
     if len(candidates) and len(anchors):
         candidates = candidates.sort_by("vec_id")
@@ -79,11 +83,13 @@ def _search(candidates: pa.Table, anchors: pa.Table, k: int, same_label: bool) -
         kind = np.float64 if longest[0] * longest[1] < EXACT else object
         lists, own = SortedLists(vectors.astype(kind)), own.astype(kind)
         ids, labels = candidates.column("vec_id").to_numpy(), candidates.column("label").to_numpy()
-        for anchor, label, windows, vector in zip(anchors.column("vec_id").to_pylist(), anchors.column("label").to_pylist(),
-                                                  anchors.column("windows").to_pylist(), own):
-            allowed = ((labels == label) == same_label) & (ids != anchor)
-            bounds = [(w["low"], w["high"]) for w in windows] if windows else [(-np.inf, np.inf)]
-            for w, (rows, scores) in zip(windows or [{}], lists.best(vector, allowed, bounds, k)):
+        for anchor, label, positives, vector in zip(anchors.column("vec_id").to_pylist(), anchors.column("label").to_pylist(),
+                                                  anchors.column("positives").to_pylist(), own):
+            allowed = ((labels == label) == (percent is None)) & (ids != anchor)
+            # The least and greatest whole scores inside the shares.
+            bounds = [(-(-p["positive_score"] * percent[0] // 100), p["positive_score"] * percent[1] // 100)
+                      for p in positives] if percent else [(-np.inf, np.inf)]
+            for w, (rows, scores) in zip(positives or [{}], lists.best(vector, allowed, bounds, k)):
                 kept = np.lexsort((ids[rows], -scores))[:k]
                 out += [(anchor, w.get("positive_id"), w.get("positive_score"), int(ids[rows[i]]), int(scores[i]))
                         for i in kept]
@@ -92,8 +98,8 @@ def _search(candidates: pa.Table, anchors: pa.Table, k: int, same_label: bool) -
         ("anchor_id", "positive_id", "positive_score", "vec_id", "score"), columns)})
 
 
-def _search_all(candidates: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-    """Every anchor meets all candidates of its length, in pairs of blocks; keeps the ``k`` best per window."""
+def _search_all(candidates: DataFrame, anchors: DataFrame, k: int, percent: tuple[int, int] | None = None) -> DataFrame:
+    """``_search`` over all candidates of an anchor's length, in pairs of blocks."""
     blocks = {"c": -(-candidates.count() // CANDIDATES) or 1, "a": -(-anchors.count() // ANCHORS) or 1}
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -105,7 +111,7 @@ def _search_all(candidates: DataFrame, anchors: DataFrame, k: int, same_label: b
 
     keys = ["dims", "c", "a"]
     met = dealt(candidates, "c", "a").groupBy(*keys).cogroup(dealt(anchors, "a", "c").groupBy(*keys)).applyInArrow(
-        lambda c, a: _search(c, a, k, same_label),
+        lambda c, a: _search(c, a, k, percent),
         "anchor_id long, positive_id long, positive_score long, vec_id long, score long")
     best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
@@ -135,14 +141,12 @@ def mine_hard_negatives(vectors: DataFrame, anchor: str, work_dir: str, positive
                        .select("vec_id", "row.*"), f"{work_dir}/rows")
     candidates, anchors = rows.drop("is_anchor"), rows.where("is_anchor").drop("is_anchor")
 
-    none = F.lit(None).cast("array<struct<positive_id: long, positive_score: long, low: long, high: long>>")
-    near = _search_all(candidates, anchors.withColumn("windows", none), positives, same_label=True)
-    # Scores of at least 'least' and at most 'most' percent, as whole numbers.
-    window = F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"),
-                      (-F.floor(-F.col("score") * least / 100)).alias("low"), F.floor(F.col("score") * most / 100).alias("high"))
-    windows = near.groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
-    with_windows = materialize(anchors.join(windows, F.col("anchor_id") == F.col("vec_id")).drop("anchor_id"),
-                               f"{work_dir}/anchors")
-    return _search_all(candidates, with_windows, negatives, same_label=False).select(
+    none = F.lit(None).cast("array<struct<positive_id: long, positive_score: long>>")
+    near = _search_all(candidates, anchors.withColumn("positives", none), positives)
+    found = near.groupBy("anchor_id").agg(F.collect_list(F.struct(
+        F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))).alias("positives"))
+    with_positives = materialize(anchors.join(found, F.col("anchor_id") == F.col("vec_id")).drop("anchor_id"),
+                                 f"{work_dir}/anchors")
+    return _search_all(candidates, with_positives, negatives, (least, most)).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))
