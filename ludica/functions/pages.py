@@ -112,7 +112,7 @@ def _amount(element) -> float | None:
     if len(tokens) < 2:
         return None
     token = tokens[1].replace(".", "").replace(",", ".")
-    return float(token) / 100 if re.fullmatch(r"[0-9]+(\.[0-9]+)?", token) else 0.0
+    return float(token) / 100 if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", token) else 0.0
 
 
 def page_fields(html_text) -> dict:

@@ -41,8 +41,8 @@ def build_interactions(labelled: DataFrame, games: DataFrame, pages: DataFrame,
                        url_prefix: str = STORE_APP_URL) -> DataFrame:
     """Labelled reviews with title, labels, price and developer; rows without them are dropped.
 
-    A few items draw a large share of all reviews, so the per-item attributes are broadcast after a size
-    check and the reviews never shuffle by item.
+    A few items draw a large share of all reviews. Spark broadcasts the per-item attributes while they are
+    small, and else splits the partitions of hot items.
     """
     attributes = item_attributes(labelled, games, pages, url_prefix)
     joined = labelled.join(attributes, "item_id", "left")

@@ -32,8 +32,8 @@ def genre_playtime_facts(user_items: DataFrame, games: DataFrame) -> DataFrame:
     """One playtime fact per library row and genre of the owned item, with the item's release year.
 
     Library rows cannot be pre-aggregated here (every row is a fact), and a few items are owned by a
-    large share of users, so the catalog side is broadcast after a size check: a hot item then costs
-    nothing extra, as each library row meets its genres in the task that reads it.
+    large share of users. Spark broadcasts the catalog side while it is small, and else splits the
+    partitions of hot items.
     """
     rows = _complete_library_rows(user_items).select("user_id", "id", "playtime_forever")
     return rows.join(_genre_years(games), "id").select(*FACT_COLUMNS)

@@ -25,3 +25,11 @@ def test_ids_and_dates_take_no_line_break(spark):
 def test_page_amount_that_is_no_number_is_zero():
     page = '<div class="game_purchase_action_bg">ARS$ {}</div>'
     assert page_fields(page.format("nan"))["price"] == 0
+
+
+def test_every_finite_number_is_a_price(spark):
+    prices = {".99": 0.99, "5E+2": 500.0, "1e-05": 1e-05, "-1": -1.0, "5.": 5.0, "NaN": 0.0, "1e999": 0.0, "Infinity": 0.0, "1d": 0.0}
+    rows = spark.createDataFrame(list(prices.items()), "text string, price double")
+    assert all(r.price == r.found for r in rows.withColumn("found", clean_price(F.col("text"))).collect())
+    token = '<div class="discount_original_price">ARS$ {}</div>'
+    assert [page_fields(token.format(t))["price"] for t in (",50", "5,", "Free", "1.234,50")] == [0.005, 0.05, 0.0, 12.345]
