@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from ludica.llm.ranking import rank_in_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Documents are sampled among those of similar size: this many classes for every doubling of the size.
-CLASSES_PER_DOUBLING = 8
+# A document above this share of its source's target is large: one more or less of it would be felt in the mix.
+LARGE_SHARE = 1 / 50
+# No source has more large documents than this.
+MOST_LARGE = 10_000
+# A document of this many words is halfway between the shortest and the longest in how likely the mix takes it.
+HALFWAY_WORDS = 256
 # A group is ranked in this many parts of the range of ranking values.
 RANKING_PARTS = 1024
 
@@ -46,70 +50,87 @@ def source_targets(docs: DataFrame, weights: list[float], limit: float = 3.0) ->
                     F.least("_most", F.col("_weight") * F.col("_level")).alias("target")))
 
 
-def copies_per_class(classes: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """How many copies of its documents each size class of one source gives, so that the words meet the target.
+def copies_of_large(large: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """How many copies the mix takes of each large document of one source.
 
-    Goes from the largest documents to the smallest. Each class takes its share of the target to the nearest
-    whole copy, and the smaller documents after it make up for the difference.
+    Goes from the largest to the smallest. Each gets its share of the target to the nearest whole copy, what
+    is rounded away passes on to the next, and the words left open can always be met by the documents after it.
     """
-    classes = classes.sort_values("size_class", ascending=False)
-    target, size = classes["target"].iloc[0], classes["words"].sum()
-    ratio = target / size if size else 1.0
-    open_words, rest, late, copies = target, size, 0.0, []
-    for n, words in zip(classes["documents"], classes["words"]):
-        if not words:
-            copies.append(round(ratio * n))
-            continue
-        mean, rest = words / n, rest - words
-        least, most = np.ceil((open_words - limit * rest) / mean - 1e-9), np.floor(open_words / mean + 1e-9)
-        taken = int(np.clip(min(max(round((ratio * words + late) / mean), least), max(most, 0)), 0, int(limit) * n))
-        late += ratio * words - taken * mean
-        open_words -= taken * mean
+    large = large.sort_values("place")
+    target, rest = large["target"].iloc[0], large["source_size"].iloc[0]
+    ratio, open_words, late, copies = target / rest, target, 0.0, []
+    for size in large["size"]:
+        rest -= size
+        least, most = np.ceil((open_words - limit * rest) / size - 1e-9), np.floor(open_words / size + 1e-9)
+        taken = int(np.clip(min(max(round(ratio + late / size), least), max(most, 0)), 0, int(limit)))
+        late += (ratio - taken) * size
+        open_words -= taken * size
         copies.append(taken)
-    return classes.assign(copies=copies)[["source_no", "size_class", "documents", "copies"]]
+    return large.assign(copies=copies)[["source_no", "place", "size", "copies"]]
 
 
-def pareto_copies(docs: DataFrame, group: list[str], expected: str, key: list[str], seed: int = 0) -> DataFrame:
+def pareto_copies(docs: DataFrame, group: list[str], expected: str, key: list[str], seed: int = 0,
+                  size: str | None = None) -> DataFrame:
     """``docs`` with copies: a whole number with mean ``expected`` for each row, and a fixed sum in each group.
 
     Every document surely gets the whole part of its expected copies. The fraction left is its chance of one
     more: documents are ranked by their random odds divided by their inclusion odds, and those ranked first
-    get it, as many as the fractions of the group add up to. The random numbers depend on ``key`` and
-    ``seed`` only, so reruns agree. ``docs`` is read several times and should be a written table.
+    get it, as many as the fractions of the group add up to. With a column ``size``, the sum of copies times
+    size is fixed instead, to half a document. The random numbers depend on ``key`` and ``seed`` only, so
+    reruns agree. ``docs`` is read several times and should be a written table.
     """
     random = (F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col(expected) - F.floor(expected)
-    sums = docs.groupBy(*group).agg(F.round(F.sum(chance)).alias("_more"), F.avg(chance).alias("_mean"))
+    amount = F.lit(1) if size is None else F.col(size)
+    sums = docs.groupBy(*group).agg(F.round(F.sum(chance * amount)).alias("_more"), F.avg(chance).alias("_mean"))
     # odds(random) / odds(chance), moved from 0..infinity to 0..1, which keeps the order. The odds of the group's
     # mean chance spread the places evenly; documents without a chance follow after all others, spread as well.
     high, low = random * (1 - chance) * F.col("_mean"), (1 - random) * chance * (1 - F.col("_mean"))
     place = F.when(chance > 0, high / (high + low)).otherwise(1 + random)
     ranked = rank_in_groups(docs.join(sums, group).withColumn("_place", place), group,
-                            F.floor(F.col("_place") * RANKING_PARTS), ["_place", *key])
-    return (ranked.withColumn("copies", (F.floor(expected) + F.when(F.col("_rank") < F.col("_more"), 1).otherwise(0))
-                              .cast("long")).drop("_place", "_rank", "_more", "_mean"))
+                            F.floor(F.col("_place") * RANKING_PARTS), ["_place", *key], size)
+    one_more = (chance > 0) & (F.col("_rank") + amount / 2 <= F.col("_more"))
+    return (ranked.withColumn("copies", (F.floor(expected) + F.when(one_more, 1).otherwise(0)).cast("long"))
+            .drop("_place", "_rank", "_more", "_mean"))
 
 
 def mix(docs: DataFrame, weights: list[float], limit: float = 3.0, seed: int = 0) -> DataFrame:
     """``docs`` with source_size, target and copies: how often the mix takes each document.
 
-    ``docs`` needs doc_id, source and size and should be a written table; its other columns stay. A null
-    source is a source of its own, repeated rows are taken separately, documents of size 0 add nothing to
-    any target, and an empty table gives no rows.
+    Within a source, every document has a chance of its own: longer ones are likelier to be taken, or repeated,
+    than shorter ones, up to twice as likely as the average. The few documents that are large for their source
+    are settled first, and the sample of the others makes up for them, so that the words meet the target.
+
+    ``docs`` needs doc_id, source and size and should be a written table; its other columns stay, except that
+    source_size, target and copies are replaced. A null source is a source of its own, repeated rows are taken
+    separately, documents of size 0 add nothing to any target, and an empty table gives no rows.
     """
-    clashing = ["source_size", "target", "copies", "source_no", "size_class", "documents", "expected"]
-    docs = docs.drop(*clashing)
+    docs = docs.drop("source_size", "target", "copies")
     targets = source_targets(docs, weights, limit).withColumnRenamed("source", "_source")
-    size_class = F.when(F.col("size") > 0, F.floor(F.log2("size") * CLASSES_PER_DOUBLING)).otherwise(-1)
-    placed = (docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("size_class", size_class))
-    classes = (placed.groupBy("source_no", "size_class")
-               .agg(F.count(F.lit(1)).alias("documents"), F.sum("size").alias("words"),
-                    F.first("target").alias("target")))
-    copies = classes.groupBy("source_no").applyInPandas(
-        lambda source: copies_per_class(source, limit),
-        "source_no int, size_class long, documents long, copies long")
-    expected = placed.join(copies.select("source_no", "size_class", (F.col("copies") / F.col("documents"))
-                                         .alias("expected")), ["source_no", "size_class"])
-    return (pareto_copies(expected, ["source_no", "size_class"], "expected", ["doc_id", "size"], seed)
-            .drop("source_no", "size_class", "expected"))
+    placed = (docs.select(F.struct("*").alias("document"), "doc_id", "source", "size")
+              .join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source"))
+    is_large = (F.col("size") > LARGE_SHARE * F.col("target")) & (F.col("size") * MOST_LARGE > F.col("source_size"))
+
+    by_size = Window.partitionBy("source_no").orderBy(F.desc("size"), "doc_id")
+    large = placed.where(is_large).withColumn("place", F.row_number().over(by_size))
+    settled = (large.select("source_no", "place", "size", "target", "source_size").groupBy("source_no").applyInPandas(
+        lambda source: copies_of_large(source, limit), "source_no int, place int, size long, copies long"))
+    given = settled.groupBy("source_no").agg(F.sum(F.col("copies") * F.col("size")).alias("given"))
+
+    others = placed.where(~is_large)
+    length = F.col("size") / (F.col("size") + HALFWAY_WORDS)
+    sums = (others.groupBy("source_no").agg(F.sum("size").alias("words"), F.first("target").alias("open"),
+                                            F.sum(F.col("size") * length).alias("long_words"))
+            .join(given, "source_no", "left"))
+    # Rounding keeps a whole number of copies whole.
+    ratio = F.round((F.col("open") - F.coalesce("given", F.lit(0))) / F.nullif("words", F.lit(0)), 9)
+    sums = sums.select("source_no", F.greatest(F.lit(0.0), F.least(F.lit(limit), F.coalesce(ratio, F.lit(1.0)))).alias(
+        "ratio"), F.coalesce(F.col("long_words") / F.nullif("words", F.lit(0)), F.lit(0.0)).alias("mean_length"))
+    # The differences from the mean add up to 0 over the words of a source, so the expected words stay the same.
+    part = F.col("ratio") - F.floor("ratio")
+    expected = F.col("ratio") + F.least(part, 1 - part) * (length - F.col("mean_length"))
+    sampled = pareto_copies(others.join(sums, "source_no").withColumn("expected", expected), ["source_no"], "expected",
+                            ["doc_id", "size"], seed, "size")
+    result = ["document.*", "source_size", "target", "copies"]
+    return (large.join(settled.drop("size"), ["source_no", "place"]).select(*result)
+            .unionByName(sampled.select(*result)))

@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies in the packed sequences.
 
     ``pieces`` needs doc_id, start and length (1 to ``capacity``) and should be a written table, as it is
-    read twice; its other columns stay. Pieces of one length are interchangeable, so they are ranked in as
+    read twice; its other columns stay, except that sequence_id and offset are replaced. Pieces of one length are interchangeable, so they are ranked in as
     many groups as there are shuffle partitions and a frequent length never meets in one task.
     """
     spark = pieces.sparkSession
@@ -80,14 +80,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     if any(not 0 < n <= capacity for n in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = rank_in_groups(pieces, ["length"], F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)),
+    kept = pieces.drop("sequence_id", "offset")
+    ranked = rank_in_groups(kept.select(F.struct("*").alias("piece"), "doc_id", "start", "length"), ["length"], F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)),
                             ["doc_id", "start"])
     # At most a few rows per length, however many pieces there are.
     plan = spark.createDataFrame(shortest_pack_first(histogram, capacity),
                                  "length long, _first long, _sequence long, offset long, _count long")
-    placed = ranked.drop("offset").join(
+    placed = ranked.join(
         F.broadcast(plan), (ranked["length"] == plan["length"]) & (F.col("_rank") >= F.col("_first"))
-        & (F.col("_rank") < F.col("_first") + F.col("_count"))).drop(plan["length"])
-    kept = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return placed.select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
+        & (F.col("_rank") < F.col("_first") + F.col("_count")))
+    return placed.select("piece.*", (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
                          plan["offset"])

@@ -132,13 +132,40 @@ def test_pareto_copies_have_fixed_sums_and_follow_chances(spark, work):
     assert abs(even - 2400) < 80 and min(r["copies"] for r in got if r["doc_id"] % 2 == 0) == 1
 
 
+def test_longer_documents_of_a_source_are_likelier_to_be_taken(spark, work):
+    sizes = F.element_at(F.array(F.lit(20), F.lit(200), F.lit(2000)), (F.col("id") % 3 + 1).cast("int"))
+    (spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 15_000, "a").otherwise("b").alias("source"),
+                                sizes.cast("long").alias("size")).write.parquet(work))
+    mixed = mixing.mix(spark.read.parquet(work), [3, 1])
+    # Source b gives half of its words, source a one and a half times its words.
+    means = {(r["source"], r["size"]): r["mean"] for r in mixed.groupBy("source", "size").agg(
+        F.avg("copies").alias("mean")).collect()}
+    for source, ratio in (("a", 1.5), ("b", 0.5)):
+        lengths = {size: size / (size + mixing.HALFWAY_WORDS) for size in (20, 200, 2000)}
+        middle = sum(size * length for size, length in lengths.items()) / 2220
+        for size, length in lengths.items():
+            assert abs(means[source, size] - (ratio + 0.5 * (length - middle))) < 0.03
+    assert all(abs(r["taken"] / r["target"] - 1) < 0.001 for r in mixed.groupBy("source", "target").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken")).collect())
+
+
+def test_mix_keeps_columns_of_any_name(spark, work):
+    names = ["documents", "document", "source_no", "place", "expected", "ratio", "words", "_rank", "a.b"]
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(5).cast("long").alias(
+        "size"), *[F.concat(F.lit(n), "id").alias(n) for n in names])
+    docs.write.parquet(work)
+    mixed = mixing.mix(spark.read.parquet(work), [1])
+    assert mixed.columns == [*docs.columns, "source_size", "target", "copies"]
+    assert sorted(mixed.select(*[f"`{c}`" for c in docs.columns]).collect()) == sorted(docs.collect())
+
+
 def test_groups_are_ranked_in_even_parts(spark, work, monkeypatch):
     largest, rank = {}, mixing.rank_in_groups
 
-    def watched(rows, group, part, order):
+    def watched(rows, group, part, order, size):
         largest.update({r["g"]: r["n"] for r in rows.groupBy("g", part.alias("part")).count().groupBy("g").agg(
             F.max("count").alias("n")).collect()})
-        return rank(rows, group, part, order)
+        return rank(rows, group, part, order, size)
 
     monkeypatch.setattr(mixing, "rank_in_groups", watched)
     expected = F.element_at(F.array(*[F.lit(e) for e in (3.0, 0.0, 1.001, 0.5, 1.999)]), F.col("g"))

@@ -53,6 +53,17 @@ def test_near_copies_are_told_apart_without_ids(spark, work):
     assert sorted(left, key=str) == sorted([(1, a), (5, b), (None, c), (7, ""), (7, "-"), (8, "")], key=str)
 
 
+def test_stages_keep_columns_of_any_name(spark, work):
+    names = ["row", "size", "copy", "copies", "document", "_first", "_rank", "statistics"]
+    docs = spark.createDataFrame([(i, f"text number {i} of its own", "en", "a", 1) for i in range(30)], SCHEMA)
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{work}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, work)
+        assert left.columns == docs.columns and sorted(left.collect()) == sorted(docs.collect()), name
+    assert corpus_pipeline.pack_sequences(spark, docs, work).select("doc_id").distinct().count() == 30
+
+
 def test_pipeline_takes_an_empty_corpus(spark, work):
     docs = spark.createDataFrame([], SCHEMA)
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{work}/labels.parquet")
