@@ -15,6 +15,11 @@ from ludica.llm.tokens import tokenizer_file
 from ludica.sources.storage import materialize, new_work_dir
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Whole rows as one column, so that no column of theirs can clash with another, and a number for each."""
+    return docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learn from the labelled documents what good text is like and drop the others.
 
@@ -37,24 +42,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     those without. Documents without words are no copies of each other, unless they repeat both id and text.
     """
     work = new_work_dir(spark, "near_copies")
-    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), f"{work}/rows")
+    documents = materialize(_numbered(docs), f"{work}/rows")
+    rows = documents.select("row", "document.doc_id", "document.text")
     linked = shingle_join.linked_documents(rows, work, words=5, percent=80, doc_id="row")
     blank = F.when(~F.col("text").rlike(mixing.WORD), F.col("text")).alias("blank")
     members = rows.select("row", "doc_id", blank).join(linked.withColumnRenamed("doc_id", "row"), "row")
     has_words = F.col("n_shingles") > 0
     kept = (members.groupBy(F.when(has_words, F.col("component_id")), F.when(~has_words, F.col("doc_id")), "blank")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")))
-    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
+    return documents.join(kept.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources share the words 5 : 2 : 1."""
-    numbered = docs.withColumns({"size": mixing.word_count(), "row": F.monotonically_increasing_id()})
+    numbered = _numbered(docs).withColumn("size", mixing.word_count("document.text"))
     rows = materialize(numbered, f"{new_work_dir(spark, 'mixing')}/rows")
     # The mix is decided on narrow rows; the texts move once, to meet their number of copies.
-    taken = mixing.mix(rows.select("row", "doc_id", "source", "size"), weights=[5, 2, 1]).where("copies > 0")
-    return (rows.join(taken.select("row", "copies"), "row")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
+    taken = mixing.mix(rows.select("row", "document.doc_id", "document.source", "size"), weights=[5, 2, 1])
+    return (rows.join(taken.where("copies > 0").select("row", "copies"), "row")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
