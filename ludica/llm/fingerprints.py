@@ -8,8 +8,6 @@ stored.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ N_BINS = 256
 BITS = 8
 SHINGLE_WORDS = 5
 _BIN_BITS = N_BINS.bit_length() - 1
-# Chance that an empty bin meets only empty bins on its way; it then takes the first value there is.
-MISS = 1e-3
+# An empty bin looks at this many random bins. If they are all empty, it ranks the filled ones instead, which are
+# few then. Both steps together are one fixed random sequence of all bins.
+TRIES = 8
 
 
 def _let(value: Column, use) -> Column:
@@ -55,17 +54,14 @@ def _smallest_per_bin(hashes: Column) -> Column:
 def _fill(bins: Column) -> Column:
     def filled(values: Column) -> Column:
         used = F.filter(values, lambda v: v.isNotNull())
-        share = F.size(used) / F.lit(float(N_BINS))
-        steps = F.when(share < 1, F.ceil(F.lit(math.log(MISS)) / F.log(1 - F.least(share, F.lit(0.999))))).otherwise(1)
 
-        def borrow(i: Column, tries: Column, first: Column) -> Column:
-            return F.coalesce(F.aggregate(tries, F.lit(None).cast("long"), lambda found, t: F.when(
-                found.isNotNull(), found).otherwise(F.get(values, F.pmod(F.xxhash64(i, t), F.lit(N_BINS))
-                                                          .cast("int")))), first)
+        def borrow(i: Column, used: Column) -> Column:
+            tried = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), F.lit(None).cast("long"), lambda found, t: F.when(
+                found.isNotNull(), found).otherwise(F.get(values, F.pmod(F.xxhash64(i, t), F.lit(N_BINS)).cast("int"))))
+            ranked = F.array_min(F.transform(used, lambda v: F.struct(F.xxhash64(i, _bin(v)).alias("rank"), v.alias("value"))))
+            return F.coalesce(tried, ranked["value"])
 
-        start = F.struct(F.sequence(F.lit(1), steps.cast("int")).alias("tries"), F.get(used, F.lit(0)).alias("first"))
-        return _let(start, lambda s: F.transform(values, lambda v, i: F.when(v.isNotNull(), v).otherwise(
-            borrow(i, s["tries"], s["first"]))))
+        return _let(used, lambda u: F.transform(values, lambda v, i: F.when(v.isNotNull(), v).otherwise(borrow(i, u))))
 
     return _let(bins, filled)
 
@@ -89,5 +85,9 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``docs`` with the fingerprint of every whole text; equal texts have equal fingerprints."""
+    """``docs`` with the fingerprint of every whole text; equal texts have equal fingerprints.
+
+    A null text has the fingerprint of an empty one. Repeated rows stay, a column called ``name`` is replaced
+    and all others are kept; an empty table gives no rows.
+    """
     return docs.withColumn(name, fingerprint(F.col(text)))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ludica.llm import fingerprints, mixing, quality, shingle_join
@@ -76,6 +77,45 @@ def test_fingerprints_estimate_likeness(spark):
         assert abs(r["near"] - true) < 0.15 and (true < 1 or r["near"] == 1)
 
 
+def plain_fingerprint(text):
+    def hashed(*values):
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v, seed)
+        return seed
+
+    def integer(i, size):
+        return i.to_bytes(size, "little")
+
+    def signed(h):
+        return h - (1 << 64) if h >> 63 else h
+
+    words = (text or "").split()
+    runs = [words[k:k + 5] for k in range(len(words) - 4)] if len(words) >= 5 else [[" ".join(words)]]
+    bins = {}
+    for h in sorted((hashed(*run) for run in runs), reverse=True):
+        bins[h >> 56] = h
+    digits = []
+    for i in range(256):
+        tries = [i] + [hashed(integer(i, 4), integer(t, 4)) % 256 for t in range(1, 9)]
+        found = next((b for b in tries if b in bins), None)
+        if found is None:
+            found = min(bins, key=lambda b: signed(hashed(integer(i, 4), integer(b, 8))))
+        digits.append(f"{bins[found] & 255:02x}")
+    return "".join(digits)
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    choose = random.Random(3)
+    texts = [None, "", "a", "a b c d e"] + [" ".join(f"w{choose.randrange(500)}" for _ in range(n))
+                                            for n in (3, 6, 9, 20, 60, 150, 400, 2000, 9000)]
+    docs = spark.createDataFrame([(t, "old", 1) for t in texts], "text string, fingerprint string, used int")
+    made = fingerprints.fingerprint_documents(docs)
+    assert made.columns == docs.columns
+    assert [r["fingerprint"] for r in made.collect()] == [plain_fingerprint(t) for t in texts]
+    assert fingerprints.fingerprint_documents(docs.where("false")).count() == 0
+
+
 def test_quality_holds_on_unseen_texts(spark):
     choose = random.Random(4)
     words = "the of and house green walks river under often light".split()
