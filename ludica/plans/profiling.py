@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludica.functions.labels import clean_label_set, drop_blank_elements
-from ludica.functions.text import split_white_space
-from ludica.operators.topk import top_k
+from ludica.functions.text import clean_review_text, split_white_space
+from ludica.operators.topk import top_k, top_k_per_group
 
 MIN_LABEL_SHARE = 0.01
 EDGE_PUNCTUATION = "^[':()]+|[':()]+$"
@@ -99,15 +99,16 @@ def recommend_sentiment_crosstab(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("recommend").isNotNull()).groupBy("recommend").agg(*counts)
 
 
-def review_word_tokens(reviews: DataFrame, stop_words: tuple[str, ...] = ()) -> DataFrame:
-    """(line_no, review_pos, tokens): lower-cased white-space pieces with edge punctuation stripped."""
+def review_word_tokens(reviews: DataFrame, stop_words: tuple[str, ...] = (),
+                       keep: tuple[str, ...] = ("line_no", "review_pos")) -> DataFrame:
+    """The columns ``keep`` and tokens: lower-cased white-space pieces with edge punctuation stripped."""
     pieces = split_white_space(F.lower(F.col("review")))
     tokens = F.filter(F.transform(pieces, lambda p: F.regexp_replace(p, EDGE_PUNCTUATION, "")),
                       lambda t: F.length(t) >= 2)
     if stop_words:
         stop = F.array(*[F.lit(w) for w in stop_words])
         tokens = F.filter(tokens, lambda t: ~F.array_contains(stop, t))
-    return reviews.filter(~F.col("is_blank")).select("line_no", "review_pos", tokens.alias("tokens"))
+    return reviews.filter(~F.col("is_blank")).select(*keep, tokens.alias("tokens"))
 
 
 def top_review_words(reviews: DataFrame, k: int = 200, stop_words: tuple[str, ...] = ()) -> DataFrame:
@@ -139,3 +140,26 @@ def top_titles_by_sentiment(with_titles: DataFrame, label: int, k: int = 10) ->
     counts = with_titles.filter((F.col("sentiment") == label) & F.col("title").isNotNull()) \
         .groupBy("title").agg(F.count(F.lit(1)).alias("reviews"))
     return top_k(counts, [F.desc("reviews"), F.asc("title")], k).select("rank", "title", "reviews")
+
+
+def praise_and_complaints(translated: DataFrame, min_reviews: int = 3, k: int = 5) -> DataFrame:
+    """Per item, the words that recommending reviews use more than the others, and the other way round.
+
+    ``translated`` are reviews with the text to read in ``text``. Items need ``min_reviews`` reviews of both kinds. A
+    word counts once per review; the shares of reviews that hold it are compared as exact fractions.
+    Output: item_id, kind ('praise' or 'complaint'), rank, token, recommended, rejected.
+    """
+    judged = translated.where("not is_blank and item_id is not null and recommend is not null")
+    sides = [F.count_if("recommend"), F.count_if(~F.col("recommend"))]
+    items = judged.groupBy("item_id").agg(sides[0].alias("likers"), sides[1].alias("others")).where(
+        (F.col("likers") >= min_reviews) & (F.col("others") >= min_reviews))
+    tokens = review_word_tokens(judged.withColumn("review", clean_review_text(F.col("text"))), keep=("item_id", "recommend"))
+    counts = (tokens.select("item_id", "recommend", F.explode(F.array_distinct("tokens")).alias("token"))
+              .groupBy("item_id", "token").agg(sides[0].alias("liked"), sides[1].alias("disliked")))
+    # Both shares over the common denominator likers * others.
+    difference = F.col("liked") * F.col("others") - F.col("disliked") * F.col("likers")
+    compared = counts.join(items, "item_id").withColumn("difference", difference).where("difference != 0").withColumn(
+        "kind", F.when(F.col("difference") > 0, "praise").otherwise("complaint"))
+    best = top_k_per_group(compared, ["item_id", "kind"], [F.desc(F.abs("difference")), F.asc("token")], k)
+    return best.select("item_id", "kind", "rank", "token", (F.col("liked") / F.col("likers")).alias("recommended"),
+                       (F.col("disliked") / F.col("others")).alias("rejected"))

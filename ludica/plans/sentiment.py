@@ -168,3 +168,18 @@ def detect_review_language(reviews: DataFrame, model: PipelineModel, text_col: s
     usable = reviews.filter(~F.col("is_blank")).select(*KEY, F.col(text_col).alias("text"))
     tagged = model.transform(usable).select(*KEY, F.col("_lang").alias("lang"))
     return reviews.select(*KEY).join(tagged, KEY, "left")
+
+
+def translation_work_list(reviews: DataFrame, translations: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every non-English review text without an English version, once: text_sha2, lang, text, reviews.
+
+    Only texts that lack a translation are looked at, each once however many ``reviews`` have it. A translation
+    supplied under any language takes its text off the list; one without English text does not.
+    """
+    texts = (reviews.where(~F.col("is_blank")).groupBy("raw_review")
+             .agg(F.first("review").alias("text"), F.count(F.lit(1)).alias("reviews"))
+             .withColumn("text_sha2", F.sha2("raw_review", 256)))
+    done = translations.where("text_en is not null").select("text_sha2")
+    tagged = model.transform(texts.join(done, "text_sha2", "left_anti"))
+    return tagged.where(F.col("_lang") != "en").select(
+        "text_sha2", F.col("_lang").alias("lang"), F.col("raw_review").alias("text"), "reviews")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.operators import retrieval, stats
-from ludica.plans import catalog, collaborative, interactions, lookups, nightly, page_history, profiling, reports
-from ludica.plans import reviews, sentiment, similarity, together, trained_sentiment
+from ludica.plans import catalog, collaborative, interactions, lookups, nightly, page_history, play, profiling
+from ludica.plans import reports, reviews, sentiment, similarity, together, trained_sentiment
 from ludica.plans.store import StoreTables
 from ludica.sources import csv, truncated
 from ludica.sources.storage import materialize, new_work_dir
@@ -389,9 +389,27 @@ def export_games_csv(spark, folder):
 
 def review_helpfulness(spark, folder):
     t = _tables(spark, folder, "review_helpfulness")
+    t.share_parsed_lines()
     return reviews.review_helpfulness(t.review_records(), t.reviews())
 
 
+def review_helpfulness_by_year(spark, folder):
+    t = _tables(spark, folder, "review_helpfulness_by_year")
+    t.share_parsed_lines()
+    return reviews.review_helpfulness_by_year(t.review_records(), t.reviews(), t.work_dir)
+
+
+def translation_work_list(spark, folder):
+    t = _tables(spark, folder, "translation_work_list")
+    model = sentiment.fit_language_profiles(t.feeds.language_samples())
+    return sentiment.translation_work_list(t.review_rows(), t.feeds.translations(), model)
+
+
+def praise_and_complaints(spark, folder):
+    t = _tables(spark, folder, "praise_and_complaints")
+    return profiling.praise_and_complaints(t.translated())
+
+
 def user_genre_affinity(spark, folder):
     t = _tables(spark, folder, "user_genre_affinity")
     return reports.user_genre_affinity(t.user_items(), t.games())
@@ -406,3 +424,13 @@ def items_owned_together(spark, folder):
 def recommend_from_play(spark, folder):
     t = _tables(spark, folder, "recommend_from_play")
     return together.recommend_from_play(t.feeds.play_sessions(), t.games(), t.work_dir)
+
+
+# Play over time --------------------------------------------------------------------------------------------
+def peak_concurrent_players(spark, folder):
+    return play.peak_concurrent_players(_tables(spark, folder, "peak_concurrent_players").feeds.play_sessions())
+
+
+def playtime_between_exports(spark, folder):
+    feeds = _tables(spark, folder, "playtime_between_exports").feeds
+    return play.playtime_between_exports(feeds.library_export().unionByName(feeds.library_updates()))

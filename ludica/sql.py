@@ -11,6 +11,8 @@ REFERENCE_SQL = {
     "top_items_by_playtime": ("ludica.plans", "top_items_by_playtime.sql"),
     "incomplete_catalog_rows": ("ludica.plans", "incomplete_catalog_rows.sql"),
     "items_owned_together": ("ludica.plans", "items_owned_together.sql"),
+    "peak_concurrent_players": ("ludica.plans", "peak_concurrent_players.sql"),
+    "playtime_between_exports": ("ludica.plans", "playtime_between_exports.sql"),
     "dot_product_top_k": ("ludica.operators", "dot_product_top_k.sql"),
 }
 

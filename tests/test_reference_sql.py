@@ -9,7 +9,7 @@ import pytest
 from ludica import runs
 from ludica.sql import REFERENCE_SQL, reference_sql
 
-TABLES = ["library_export", "catalog_feed", "embeddings"]
+TABLES = ["library_export", "library_updates", "play_sessions", "catalog_feed", "embeddings"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
