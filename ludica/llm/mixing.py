@@ -18,6 +18,7 @@ MOST_LARGE = 10_000
 HALFWAY_WORDS = 256
 # A group is ranked in this many parts of the range of ranking values.
 RANKING_PARTS = 1024
+JOIN_PARTS = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -69,6 +70,13 @@ def copies_of_large(large: pd.DataFrame, limit: float) -> pd.DataFrame:
     return large.assign(copies=copies)[["source_no", "place", "size", "copies"]]
 
 
+def _join_groups(docs: DataFrame, groups: DataFrame, group: list[str], key: list[str]) -> DataFrame:
+    """``docs`` with the columns of their group's row; a large group is spread over JOIN_PARTS tasks."""
+    parts = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    spread = docs.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(JOIN_PARTS)).cast("int"))
+    return spread.join(parts, [*group, "_part"]).drop("_part")
+
+
 def pareto_copies(docs: DataFrame, group: list[str], expected: str, key: list[str], seed: int = 0,
                   size: str | None = None) -> DataFrame:
     """``docs`` with copies: a whole number with mean ``expected`` for each row, and a fixed sum in each group.
@@ -87,7 +95,7 @@ def pareto_copies(docs: DataFrame, group: list[str], expected: str, key: list[st
     # mean chance spread the places evenly; documents without a chance follow after all others, spread as well.
     high, low = random * (1 - chance) * F.col("_mean"), (1 - random) * chance * (1 - F.col("_mean"))
     place = F.when(chance > 0, high / (high + low)).otherwise(1 + random)
-    ranked = rank_in_groups(docs.join(sums, group).withColumn("_place", place), group,
+    ranked = rank_in_groups(_join_groups(docs, sums, group, key).withColumn("_place", place), group,
                             F.floor(F.col("_place") * RANKING_PARTS), ["_place", *key], size)
     one_more = (chance > 0) & (F.col("_rank") + amount / 2 <= F.col("_more"))
     return (ranked.withColumn("copies", (F.floor(expected) + F.when(one_more, 1).otherwise(0)).cast("long"))
@@ -129,8 +137,9 @@ def mix(docs: DataFrame, weights: list[float], limit: float = 3.0, seed: int = 0
     # The differences from the mean add up to 0 over the words of a source, so the expected words stay the same.
     part = F.col("ratio") - F.floor("ratio")
     expected = F.col("ratio") + F.least(part, 1 - part) * (length - F.col("mean_length"))
-    sampled = pareto_copies(others.join(sums, "source_no").withColumn("expected", expected), ["source_no"], "expected",
-                            ["doc_id", "size"], seed, "size")
+    key = ["doc_id", "size"]
+    sampled = pareto_copies(_join_groups(others, sums, ["source_no"], key).withColumn("expected", expected), ["source_no"],
+                            "expected", key, seed, "size")
     result = ["document.*", "source_size", "target", "copies"]
     return (large.join(settled.drop("size"), ["source_no", "place"]).select(*result)
             .unionByName(sampled.select(*result)))
