@@ -1,7 +1,9 @@
 import math
+import random
 
 import numpy as np
 
+from ludica.operators import retrieval
 from ludica.operators.indexing import dense_index
 from ludica.operators.retrieval import best_through_neighbours, dot_product_top_k, usable_vectors
 
@@ -71,3 +73,21 @@ def test_best_through_neighbours(spark):
     # With many cells, each query meets a fifth of them and still finds nearly all.
     few = found(cell_rows=100, probes=8)
     assert sum(len(set(few[u]) & set(expected[u])) for u in expected) >= 0.9 * 600
+
+
+def test_many_blocks_and_equal_documents(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "MOST_BLOCKS", 3)
+    monkeypatch.setattr(retrieval, "QUERY_SLICE", 7)
+    monkeypatch.setattr(retrieval, "CANDIDATE_SLICE", 5)
+    choose = random.Random(4)
+    # Made-up documents; many have equal weights in all terms.
+    docs = {i: {f"t{t}": 0.1 * (t + 1) for t in choose.sample(range(7), choose.choice([1, 2, 3]))} for i in range(90)}
+    docs[90] = {"alone": 1.0}
+    rows = [(i, t, w) for i, terms in docs.items() for t, w in terms.items()]
+    weights = spark.createDataFrame(rows, "item_id long, term string, weight double")
+    scores = {(a, b): sum(w * docs[b].get(t, 0) for t, w in docs[a].items()) for a in docs for b in docs if a != b}
+    pairs = {(r.item_id, r.neighbor_id): r.score for r in retrieval.sparse_pair_scores(weights, None, block_rows=8).collect()}
+    assert pairs.keys() == {p for p, s in scores.items() if s > 0} and all(math.isclose(s, scores[p]) for p, s in pairs.items())
+    got = {(r.item_id, r["rank"]): r.neighbor_id for r in retrieval.sparse_pair_scores(weights, 4, block_rows=8).collect()}
+    assert got == {(a, n): b for a in docs for n, b in enumerate(sorted(
+        (b for b in docs if scores.get((a, b), 0) > 0), key=lambda b: (-round(scores[a, b], 6), b))[:4], 1)}
