@@ -25,6 +25,24 @@ def test_common_users_in_small_tiles(spark, work, monkeypatch):
     assert dict(got.owners.collect()) == Counter(i for items in libraries.values() for i in items)
 
 
+def test_closest_items_from_a_bounded_number_of_lists(spark, work, monkeypatch):
+    monkeypatch.setattr(counting, "TILE_ITEMS", 4)
+    monkeypatch.setattr(counting, "MOST_TILES", 3)
+    monkeypatch.setattr(counting, "LISTED_PAIRS", 20)
+    choose = random.Random(6)
+    libraries = {f"u{u}": set(choose.sample(range(40), choose.choice([1, 3, 30]))) for u in range(50)}
+    pairs = spark.createDataFrame([(u, i) for u, items in libraries.items() for i in items], "user string, item long")
+    together = counting.count_together(pairs, "user", "item", work)
+    # Three tiles make six pairs of tiles.
+    assert together.met.count() <= 6 * len(libraries)
+    common = Counter(p for items in libraries.values() for p in itertools.permutations(items, 2))
+    got = {}
+    for r in together.nearest(lambda both, own, other: both, 4).collect():
+        got.setdefault(r.item, []).append((-r.common, r.neighbor))
+    assert {i: sorted(near)[:4] for i, near in got.items()} == {
+        i: sorted((-n, b) for (a, b), n in common.items() if a == i)[:4] for i in {a for a, _ in common}}
+
+
 def test_players_get_what_similar_players_play(spark, work):
     day = datetime.datetime(2017, 1, 1)
     # Two made-up taste groups; everyone has played item 1. Sessions after the cut must not count.
