@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ludica.operators import retrieval
 from ludica.operators.indexing import dense_index
@@ -91,3 +92,34 @@ def test_many_blocks_and_equal_documents(spark, monkeypatch):
     got = {(r.item_id, r["rank"]): r.neighbor_id for r in retrieval.sparse_pair_scores(weights, 4, block_rows=8).collect()}
     assert got == {(a, n): b for a in docs for n, b in enumerate(sorted(
         (b for b in docs if scores.get((a, b), 0) > 0), key=lambda b: (-round(scores[a, b], 6), b))[:4], 1)}
+
+
+def test_documents_with_close_partners_are_not_compared_with_all_others(spark, monkeypatch):
+    choose, sent = random.Random(8), []
+    meet = retrieval._meet
+    monkeypatch.setattr(retrieval, "_meet", lambda queries, *rest, **options: (
+        sent.append({r.id for r in queries.collect()}), meet(queries, *rest, **options))[1])
+    # Made-up documents: light frequent labels, and a heavy maker that six of them share; the last ten have none.
+    docs = {i: {f"label{t}": 0.1 + 0.01 * t for t in choose.sample(range(12), 4)} | ({f"maker{i // 6}": 0.9} if i < 120 else {})
+            for i in range(130)}
+    weights = spark.createDataFrame([(i, t, w) for i, terms in docs.items() for t, w in terms.items()],
+                                    "item_id long, term string, weight double").withColumn("key", F.col("term") != "label3")
+    for key in (None, "key"):
+        scores = {(a, b): sum(w * docs[b].get(t, 0) for t, w in docs[a].items()) for a in docs for b in docs
+                  if a != b and any(t in docs[b] and not (key and t == "label3") for t in docs[a])}
+        got = {(r.item_id, r["rank"]): (r.neighbor_id, round(r.score, 9)) for r in retrieval.sparse_pair_scores(
+            weights, 3, key_col=key, block_rows=40, rare_documents=10).collect()}
+        assert got == {(a, n): (b, round(scores[a, b], 9)) for a in docs for n, b in enumerate(sorted(
+            (b for b in docs if (a, b) in scores), key=lambda b: (-round(scores[a, b], 6), b))[:3], 1)}
+    assert sent == [set(range(120, 130))] * 2
+
+
+def test_large_and_tied_products_keep_their_order(spark):
+    # Made-up vectors: many copies, and values that single precision can't hold or tell apart.
+    vectors = [(i, [1.0, float(i % 3)]) for i in range(30)] + [(i, [1e30, 1.0]) for i in (30, 31)] + [
+        (40 + i, [5.0, 5.0 + i * 1e-9, 1.0]) for i in range(9)]
+    df = spark.createDataFrame(vectors, "id long, vector array<double>")
+    got = {(r.query_id, r["rank"]): r.neighbor_id for r in dot_product_top_k(df, df, 4, exclude_self=True).collect()}
+    assert got == {(a, n): b for a, v in vectors for n, b in enumerate(sorted(
+        (b for b, w in vectors if a != b and len(v) == len(w)),
+        key=lambda b: (-sum(x * y for x, y in zip(v, dict(vectors)[b])), b))[:4], 1)}
