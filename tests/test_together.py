@@ -43,6 +43,28 @@ def test_closest_items_from_a_bounded_number_of_lists(spark, work, monkeypatch):
         i: sorted((-n, b) for (a, b), n in common.items() if a == i)[:4] for i in {a for a, _ in common}}
 
 
+def test_scores_are_added_up_within_a_group_of_users(spark, monkeypatch):
+    monkeypatch.setattr(counting, "SUMMED_NEIGHBOURS", 7)
+    choose = random.Random(3)
+    # Made-up libraries and neighbours; many scores are equal, and item 30 has no neighbours.
+    owned = {f"u{u}": set(choose.sample(range(31), choose.choice([1, 3, 20]))) for u in range(40)} | {"alone": {30}}
+    near = {i: {j: choose.choice([0.1, 0.25, 0.3]) for j in choose.sample(range(40), 9) if j != i} for i in range(30)}
+    got = counting.best_by_closeness(
+        spark.createDataFrame([(u, i) for u, items in owned.items() for i in items], "user_id string, item_id long"),
+        spark.createDataFrame([(i, j, c) for i, js in near.items() for j, c in js.items()],
+                              "item_id long, neighbor long, closeness double"), 4, group_rows=60)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("FlatMapCoGroupsInArrow") < 5, "no row of scores is shuffled"
+    expected = set()
+    for user, items in owned.items():
+        scores = Counter()
+        for i in items:
+            scores.update({j: round(c * 100) for j, c in near.get(i, {}).items() if j not in items})
+        best = sorted(scores, key=lambda j: (-scores[j], j))[:4]
+        expected |= {(user, j, rank) for rank, j in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 def test_players_get_what_similar_players_play(spark, work):
     day = datetime.datetime(2017, 1, 1)
     # Two made-up taste groups; everyone has played item 1. Sessions after the cut must not count.
