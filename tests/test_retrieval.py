@@ -1,3 +1,6 @@
+import tracemalloc
+
+import pyarrow as pa
 import math
 import random
 
@@ -123,3 +126,20 @@ def test_large_and_tied_products_keep_their_order(spark):
     assert got == {(a, n): b for a, v in vectors for n, b in enumerate(sorted(
         (b for b, w in vectors if a != b and len(v) == len(w)),
         key=lambda b: (-sum(x * y for x, y in zip(v, dict(vectors)[b])), b))[:4], 1)}
+
+
+def _peak_mb(compare, *groups) -> float:
+    tracemalloc.start()
+    try:
+        compare(*groups)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_documents_of_many_terms_are_compared_in_bounded_memory():
+    choose = np.random.default_rng(1)
+    terms = [sorted(f"w{t}" for t in {0, *choose.integers(0, 3000, 12).tolist()}) for _ in range(1200)]
+    docs = pa.table({"id": np.arange(1200), "terms": terms, "weights": [[0.25] * len(t) for t in terms],
+                     "keys": [[True] * len(t) for t in terms], "least": np.full(1200, retrieval._LEAST)})
+    assert _peak_mb(retrieval._sparse_hits(5, False), docs, docs) < 300
