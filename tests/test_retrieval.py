@@ -143,3 +143,11 @@ def test_documents_of_many_terms_are_compared_in_bounded_memory():
     docs = pa.table({"id": np.arange(1200), "terms": terms, "weights": [[0.25] * len(t) for t in terms],
                      "keys": [[True] * len(t) for t in terms], "least": np.full(1200, retrieval._LEAST)})
     assert _peak_mb(retrieval._sparse_hits(5, False), docs, docs) < 300
+
+
+def test_items_of_a_crowded_group_are_compared_in_bounded_memory():
+    choose = np.random.default_rng(1)
+    candidates, queries = (pa.table({
+        "id": choose.integers(0, most, n), "v": pa.array(list(choose.normal(size=(n, 16)))),
+        "exclude": pa.array([[1, 2]] * n, pa.list_(pa.int64()))}) for n, most in ((8192, 3000), (4096, 10**9)))
+    assert _peak_mb(retrieval._best_items(5), candidates, queries) < 100
