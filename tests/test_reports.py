@@ -54,6 +54,13 @@ def test_top_user_ties_go_to_smallest_id(spark, games, user_items):
                    ("u2", "RPG", 2012, 70)]
 
 
+def test_large_libraries_are_summed_in_more_tasks(spark, games):
+    items = spark.range(400).selectExpr("concat('u', id) user_id", "10 id", "'Alpha' item_name", "id playtime_forever")
+    got = reports.user_genre_year_playtime(items, games, task_rows=10)
+    assert got.select(F.spark_partition_id()).distinct().count() > 20
+    assert got.count() == 800
+
+
 def test_facts_equal_their_pre_aggregated_sums(spark, games, user_items):
     facts = reports.genre_playtime_facts(user_items, games)
     direct = facts.groupBy("genre", "release_year").agg(F.sum("playtime_forever").alias("p"))
