@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ludica.plans import reports
 from ludica.plans.interactions import missing_catalog_items
 from ludica.plans.lookups import lookup_peak_year
+from ludica.sources.storage import materialize
 
 D = datetime.date
 
@@ -54,6 +55,12 @@ def test_top_user_ties_go_to_smallest_id(spark, games, user_items):
                    ("u2", "RPG", 2012, 70)]
 
 
+def test_top_users_are_found_in_one_pass(spark, work, games, user_items):
+    sums = materialize(reports.user_genre_year_playtime(user_items, games), work)
+    plan = reports.top_user_by_genre(sums)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+
+
 def test_large_libraries_are_summed_in_more_tasks(spark, games):
     items = spark.range(400).selectExpr("concat('u', id) user_id", "10 id", "'Alpha' item_name", "id playtime_forever")
     got = reports.user_genre_year_playtime(items, games, task_rows=10)
