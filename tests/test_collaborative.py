@@ -69,6 +69,11 @@ def test_top_k_accuracy_shape(spark, pairs, work):
     assert 0 <= got[1].accuracy <= got[5].accuracy <= 1
 
 
+def test_held_out_ranks_read_written_vectors(spark, pairs, work):
+    plan = collaborative.top_k_accuracy(pairs, work)._jdf.queryExecution().optimizedPlan().toString()
+    assert "features" not in plan, "the fitted model's own blocks are not needed any more"
+
+
 def test_items_of_near_users_come_first(spark):
     # Made-up vectors: ann is close to bob, far from cat and opposite to dan.
     vectors = {"ann": [1.0, 0.1], "bob": [0.9, 0.2], "cat": [0.1, 1.0], "dan": [-1.0, 0.0]}
