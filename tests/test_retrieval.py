@@ -1,10 +1,9 @@
-import tracemalloc
-
-import pyarrow as pa
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ludica.operators import retrieval
