@@ -3,7 +3,7 @@
 Rows lie in buckets by key. A batch only reads and rewrites the buckets it touches: their new contents become
 the batch's own version of them, and readers take the newest finished version of each bucket. A batch that was
 stopped half-way runs again from the versions before it and replaces its own. Older versions stay on disk; whoever runs
-the stream may delete those that a newer one of the same bucket has replaced.
+the stream may delete those that a newer one of the same bucket has replaced. Large buckets are written in several parts.
 
 The aggregates that combine rows of a key must not depend on order or repeats, like ``max`` and ``min``. Then any
 order and any split into batches gives the same table.
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows of a bucket that are written together.
+PART_ROWS = 250_000
+
 
 class KeyedTable:
     """``aggregates`` maps each column beside the key to the aggregate that combines the values of a key's rows."""
@@ -55,10 +58,14 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Combine ``rows`` with what the table holds for their keys."""
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-        touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most one row per bucket
+        touched = dict(rows.groupBy(bucket).count().collect())  # at most one row per bucket
         stored = self._stored({b: v for b, v in self._newest(batch_id).items() if b in touched})
+        all_parts = -(-(sum(touched.values()) + stored.count()) // PART_ROWS)
+        part = F.pmod(F.hash(*self.key), F.lit(max(1, -(-all_parts // max(1, len(touched))))))
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), all_parts)
         merged = rows.select(*self.schema.names).unionByName(stored).groupBy(*self.key).agg(
             *[combine(name).alias(name) for name, combine in self.aggregates.items()])
         # A repeated batch replaces its whole version, so that nothing of a stopped attempt stays.
-        merged.select(*self.schema.names, bucket.alias("bucket")).repartition("bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.path}/version={batch_id}")
+        merged.select(*self.schema.names, bucket.alias("bucket")).repartition(tasks, "bucket", part).write.mode(
+            "overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(
+            f"{self.path}/version={batch_id}")

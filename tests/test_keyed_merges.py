@@ -6,6 +6,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from ludica.plans import catalog, page_history
+from ludica.streaming import keyed_table
 from ludica.streaming.current_library import current_library, start_current_library_stream
 from tests.test_streaming import EXPORT, land
 
@@ -28,6 +29,16 @@ def test_latest_export_wins_in_any_order(spark, work):
         assert got == {("u", 10, "New", 9, DAYS[3]), ("u", 20, "Stays", 1, DAYS[1]), ("U", 10, None, None, DAYS[4])}
 
 
+def test_large_buckets_are_written_in_parts(spark, work, monkeypatch):
+    monkeypatch.setattr(keyed_table, "PART_ROWS", 50)
+    rows = spark.range(1000).selectExpr("id", "id * 2 as n")
+    table = keyed_table.KeyedTable(spark, work, rows.schema, ["id"], {"n": F.max}, buckets=1)
+    table.merge(rows, 0)
+    table.merge(rows.where("id < 10").selectExpr("id", "id * 3 as n"), 1)
+    assert len(table.read().inputFiles()) > 10
+    assert {tuple(r) for r in table.read().collect()} == {(i, i * 3 if i < 10 else i * 2) for i in range(1000)}
+
+
 def page(price=None, developer=None):
     parts = [f'<div class="discount_original_price">ARS$ {price}</div>' if price else "",
              f'<div id="developers_list"><a>{developer}</a></div>' if developer else ""]
