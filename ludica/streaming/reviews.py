@@ -69,8 +69,9 @@ def _reviews_before(spark: SparkSession, tables: ReviewStreamTables, batch_id: i
 def _write_reviews(parsed: DataFrame, path: str, translations: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Write the reviews of parsed lines with their date and sentiment label."""
     rows = review_plans.review_rows(review_plans.parse_review_lines(parsed))
-    labels = sentiment.label_reviews(review_plans.type_reviews(rows), translations, lexicon)
-    labelled = rows.join(labels.select("line_no", "review_pos", "posted", "sentiment"), ["line_no", "review_pos"])
+    # Labelled with all their columns, as joining the labels to the texts may send every text to the driver.
+    typed = review_plans.type_reviews(rows, keep=["raw_item_id", "raw_posted"])
+    labelled = sentiment.label_reviews(typed, translations, lexicon, keep=["raw_item_id", "raw_posted", "raw_review"])
     return materialize(_first_copies(labelled), path)
 
 

@@ -66,3 +66,14 @@ def test_review_stream_converges_to_batch(spark, work, monkeypatch):
     counts = reports.sentiment_by_year(sentiment.label_reviews(batch_rows, translations, lexicon))
     assert sorted(tuple(r) for r in review_stream.streamed_sentiment_by_year(spark, work).collect()) == sorted(
         tuple(r) for r in counts.select("year", "sentiment", "count").collect())
+
+
+def test_streamed_texts_are_labelled_without_a_second_join(spark, monkeypatch):
+    monkeypatch.setattr(review_stream, "materialize", lambda df, path: df)
+    parsed = spark.createDataFrame([], "line_no bigint, user_id string, user_url string, accepted boolean, reviews array<struct<"
+                                   "item_id string, posted string, recommend boolean, review string>>").repartition(2)
+    lexicon = spark.createDataFrame([], "term string, neg double, neu double, pos double")
+    translations = spark.createDataFrame([], "lang string, text_sha2 string, text_en string")
+    written = review_stream._write_reviews(parsed, "", translations, lexicon)
+    # The reviews are read once with their texts and once for the words in them.
+    assert written._jdf.queryExecution().analyzed().toString().count("posexplode(reviews") == 2
