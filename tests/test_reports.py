@@ -76,6 +76,13 @@ def test_genre_shares_are_summed_in_more_tasks_for_large_libraries(spark, monkey
     assert {r.share for r in got.collect()} == {0.5}
 
 
+def test_genre_shares_are_taken_in_more_tasks_for_large_libraries(spark, monkeypatch, games):
+    monkeypatch.setattr(reports, "TASK_ROWS", 10)
+    items = spark.range(400).selectExpr("concat('u', id) user_id", "10 id", "'Alpha' item_name", "id + 1 playtime_forever")
+    shares = reports.user_genre_affinity(items, games)
+    assert shares.select("share", F.spark_partition_id().alias("task")).distinct().count() > 20
+
+
 def test_facts_equal_their_pre_aggregated_sums(spark, games, user_items):
     facts = reports.genre_playtime_facts(user_items, games)
     direct = facts.groupBy("genre", "release_year").agg(F.sum("playtime_forever").alias("p"))
